@@ -78,7 +78,7 @@ def best_model_rows(predictions: DataFrame, board: DataFrame, scope: str = "glob
     best = board.where((F.col("scope") == scope) & F.col("is_best")).select("model")
     return predictions.where((F.col("scope") == scope) & (F.col("split") == "test")).join(
         F.broadcast(best), "model", "left_semi"
-    )
+    ).select(*predictions.columns)
 
 
 def error_by_group(rows: DataFrame, columns: list[str] = ERROR_GROUP_COLUMNS) -> DataFrame:
@@ -107,7 +107,7 @@ def prediction_search(rows: DataFrame, pattern: str | None) -> DataFrame:
     """Rows whose player or row_id contains a case-insensitive regex match; blank finds nothing."""
     if pattern is None or not pattern.strip():
         return rows.where(F.lit(False))
-    rx = F.lit("(?i)" + pattern)
+    rx = "(?i)" + pattern
     hit = F.coalesce(F.col("player").rlike(rx), F.lit(False)) | F.coalesce(F.col("row_id").rlike(rx), F.lit(False))
     return rows.where(hit).orderBy("player", "season", "row_id")
 

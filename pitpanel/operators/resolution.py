@@ -109,11 +109,15 @@ def invalid_id_report(resolved: DataFrame, id_col: str = "trmrkt_player_id", fir
     return head.join(F.broadcast(total), how="inner")
 
 
+class InvalidIdError(ValueError):
+    pass
+
+
 def require_valid_ids(report: DataFrame) -> None:
     """Fail the run when the invalid-ID report holds any row."""
     bad = report.limit(1).collect()
     if bad:
-        raise ValueError(f"invalid player IDs: {bad[0]['invalid_count']} rows, first line {bad[0]['line_no']}")
+        raise InvalidIdError(f"invalid player IDs: {bad[0]['invalid_count']} rows, first line {bad[0]['line_no']}")
 
 
 def fetch_worklist(resolved: DataFrame, id_col: str = "trmrkt_player_id", limit: int | None = None) -> DataFrame:

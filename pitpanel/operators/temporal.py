@@ -61,9 +61,13 @@ def _in_window(date: Column, anchor: Column) -> Column:
     return date.between(start, end)
 
 
-def nearest_observation_picks(observations: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per (player, anchor): the observation in the window first, then the smallest
-    day gap, then the earlier date, then the smaller line number.  No distance limit."""
+def observation_candidates(observations: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every observation paired with every anchor, with its priority ``order`` and ``pick``.
+
+    ``order`` ranks candidates of one (player, anchor): inside the window
+    first, then the smallest day gap, then the earlier date, then the smaller
+    line number.  There is no distance limit.
+    """
     paired = observations.join(calendar, how="inner")
     in_window = _in_window(F.col("observation_date"), F.col("valuation_date"))
     gap = F.abs(F.datediff("observation_date", "valuation_date"))
@@ -79,7 +83,13 @@ def nearest_observation_picks(observations: DataFrame, calendar: DataFrame) -> D
         gap.cast("int").alias("gap"),
         F.when(in_window, 1).otherwise(0).alias("in_window"),
     )
-    return paired.groupBy("trmrkt_player_id", "valuation_date").agg(F.min_by(pick, order).alias("pick"))
+    return paired.select("trmrkt_player_id", "valuation_date", order.alias("order"), pick.alias("pick"))
+
+
+def nearest_observation_picks(observations: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per (player, anchor): the best candidate of ``observation_candidates``."""
+    paired = observation_candidates(observations, calendar)
+    return paired.groupBy("trmrkt_player_id", "valuation_date").agg(F.min_by("pick", "order").alias("pick"))
 
 
 def label_columns(pick: Column, max_gap: int = MAX_LABEL_GAP_DAYS) -> dict:
@@ -96,7 +106,10 @@ def label_columns(pick: Column, max_gap: int = MAX_LABEL_GAP_DAYS) -> dict:
     }
 
 
-LABEL_COLUMNS = list(label_columns(F.col("x")).keys())
+LABEL_COLUMNS = [
+    "market_value_eur", "market_value_date", "market_value_days_from_valuation",
+    "log_market_value_eur", "market_value_in_window", "market_value_stale", "market_value_missing",
+]
 
 
 def market_value_labels(panel: DataFrame, picks: DataFrame) -> DataFrame:
@@ -159,7 +172,15 @@ def contract_columns(event: Column, anchor: Column) -> dict:
     }
 
 
-CONTRACT_COLUMNS = list(contract_columns(F.col("x"), F.col("y")).keys())
+CONTRACT_COLUMNS = [
+    "latest_transfer_id_before_valuation", "latest_transfer_date_before_valuation",
+    "latest_transfer_type_before_valuation", "contract_until_date", "contract_days_remaining",
+    "contract_years_remaining_raw", "contract_years_remaining", "contract_expired",
+    "contract_expiring_within_1y", "contract_expiring_within_2y", "contract_missing",
+    "days_since_last_transfer", "last_transfer_market_value_eur", "last_transfer_fee_eur",
+    "last_transfer_fee_text", "last_transfer_was_loan", "last_transfer_was_free",
+    "transfer_count_before_valuation", "loan_count_before_valuation",
+]
 
 
 def classified(events: DataFrame) -> DataFrame:

@@ -22,16 +22,19 @@ class Analysis:
     """Cohort, split and fitted models of one run, built lazily and shared by the jobs."""
 
     def __init__(self, spark: SparkSession, base_dir: str, min_minutes: float = modeling.MIN_MINUTES,
-                 in_window_only: bool = False, rounds: int = boosting.ROUNDS):
+                 in_window_only: bool = False, rounds: int = boosting.ROUNDS,
+                 analytics: DataFrame | None = None):
         self.spark = spark
         self.build = Build(spark, base_dir)
         self.min_minutes = min_minutes
         self.in_window_only = in_window_only
         self.rounds = rounds
+        self._analytics = analytics
 
     @property
     def analytics(self) -> DataFrame:
-        return self.build.analytics
+        """The analytics table: a written one when given, else the lazily built one."""
+        return self._analytics if self._analytics is not None else self.build.analytics
 
     @cached_property
     def cohort(self) -> DataFrame:

@@ -76,6 +76,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the files of one raw table: ``<name>.parquet`` as a single file or as a
+    folder of part files, new files being picked up as they arrive."""
+    path = table_path(base_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
 def player_seasons(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "player_seasons")
 
