@@ -8,8 +8,11 @@ are parameters.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
@@ -60,3 +63,22 @@ def fit_boosting(rows: DataFrame, prep: Preparation, segment_value: str, rounds:
     design.unpersist()
     holder.model = model
     return holder
+
+
+# Boosting rounds are many small Spark jobs, so one fit keeps few cores busy;
+# independent segment fits are submitted together from this many threads.
+PARALLEL_FITS = 8
+
+
+def fit_boosting_segments(rows: DataFrame, prep: Preparation, segments: list[str],
+                          rounds: int = ROUNDS, parallel: int = PARALLEL_FITS, **kwargs) -> list[BoostedFit]:
+    """One boosted model per segment, fitted concurrently; results in ``segments`` order."""
+    if not segments:
+        return []
+
+    @inheritable_thread_target
+    def fit_one(seg: str) -> BoostedFit:
+        return fit_boosting(rows, prep, seg, rounds=rounds, **kwargs)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(segments)))) as pool:
+        return list(pool.map(fit_one, segments))

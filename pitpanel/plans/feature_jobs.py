@@ -160,3 +160,226 @@ def table_export_csv(spark: SparkSession, base_dir: str, columns: list[str] = EX
     target = target or scratch_path(spark, "analytics-export")
     csv_io.write_table_csv(Build(spark, base_dir).analytics, target, columns)
     return csv_io.read_table_csv(spark, target, columns)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered under their own
+# names.  Each statement computes the same rows as the job of the same name,
+# written independently of the DataFrame code, so tests can compare the two.
+
+def _sql_trim(x: str) -> str:
+    ws = r"[\s\x{000B}\x{001C}-\x{001F}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    return f"regexp_replace({x}, '^{ws}+|{ws}+$', '', 'g')"
+
+
+def _sql_clean(x: str) -> str:
+    ws = r"[\s\x{000B}\x{001C}-\x{001F}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    return f"NULLIF(regexp_replace({_sql_trim(f'replace({x}, chr(160), chr(32))')}, '{ws}+', ' ', 'g'), '')"
+
+
+def _sql_number(x: str) -> str:
+    t = _sql_trim(x)
+    d = f"TRY_CAST({t} AS DOUBLE)"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+            f"AND NOT isinf({d}) THEN {d} END")
+
+
+_SQL_DICTIONARY = f"""
+dictionary AS (
+  SELECT name_key,
+         list(candidate_id ORDER BY NOT regexp_full_match(candidate_id, '[0-9]+'),
+              CASE WHEN regexp_full_match(candidate_id, '[0-9]+') THEN TRY_CAST(candidate_id AS DECIMAL(38,0)) END,
+              candidate_id) AS candidate_ids,
+         count(*) AS n_ids
+  FROM (SELECT DISTINCT lower({_sql_trim('player_name')}) AS name_key, {_sql_trim('player_id')} AS candidate_id
+        FROM market_values)
+  WHERE name_key <> '' AND candidate_id <> ''
+  GROUP BY name_key
+)"""
+
+_SQL_MATCHED = f"""
+matched AS (
+  SELECT s.*, d.candidate_ids, d.n_ids
+  FROM player_seasons s
+  LEFT JOIN dictionary d ON d.name_key = NULLIF(lower({_sql_trim('s.player')}), '')
+)"""
+
+_SQL_RAW = ", ".join([
+    "player", "nation", "pos", "squad", "comp", "season", "age", "minutes", "starts", "nineties",
+    "goals", "assists", "shots", "shots_on_target", "crosses", "interceptions", "tackles_won", "fouls",
+    "fouled", "born", "matches_played", "goals_assists", "non_penalty_goals", "penalty_goals",
+    "penalty_attempts", "yellow_cards", "red_cards", "second_yellow_cards", "offsides", "own_goals",
+    "listed_goals_per90", "listed_assists_per90", "listed_goals_assists_per90",
+    "listed_non_penalty_goals_per90", "listed_non_penalty_goals_assists_per90",
+    "listed_shots_on_target_pct", "listed_shots_per90", "listed_shots_on_target_per90",
+    "listed_goals_per_shot", "listed_goals_per_shot_on_target", "penalties_won", "penalties_conceded",
+])
+
+NAME_DICTIONARY_SQL = f"""
+WITH {_SQL_DICTIONARY}
+SELECT name_key, candidate_ids, CAST(n_ids AS INTEGER) AS n_ids,
+       CASE WHEN n_ids = 1 THEN 'unique' ELSE 'ambiguous' END AS status
+FROM dictionary
+"""
+
+RESOLVED_LINES_SQL = f"""
+WITH {_SQL_DICTIONARY}, {_SQL_MATCHED}
+SELECT line_no, candidate_ids[1] AS trmrkt_player_id, {_SQL_RAW}
+FROM matched WHERE n_ids = 1
+"""
+
+AMBIGUOUS_LINES_SQL = f"""
+WITH {_SQL_DICTIONARY}, {_SQL_MATCHED}
+SELECT line_no, {_SQL_RAW}, 'ambiguous_name' AS match_status,
+       array_to_string(candidate_ids, ';') AS candidate_transfermarkt_ids
+FROM matched WHERE n_ids > 1
+"""
+
+UNMATCHED_LINES_SQL = f"""
+WITH {_SQL_DICTIONARY}, {_SQL_MATCHED}
+SELECT line_no, {_SQL_RAW}, 'unmatched_name' AS match_status,
+       CAST(NULL AS VARCHAR) AS candidate_transfermarkt_ids
+FROM matched WHERE n_ids IS NULL
+"""
+
+FETCH_WORKLIST_SQL = f"""
+WITH {_SQL_DICTIONARY}, {_SQL_MATCHED},
+ids AS (
+  SELECT DISTINCT {_sql_trim('candidate_ids[1]')} AS player_id FROM matched WHERE n_ids = 1
+)
+SELECT player_id,
+       row_number() OVER (ORDER BY NOT regexp_full_match(player_id, '[0-9]+'),
+                          CASE WHEN regexp_full_match(player_id, '[0-9]+') THEN TRY_CAST(player_id AS DECIMAL(38,0)) END,
+                          player_id) AS fetch_order
+FROM ids WHERE player_id NOT IN ('', '0')
+"""
+
+NUMERIC_COLUMNS_SQL = "SELECT line_no, " + ", ".join(
+    f"{_sql_number(c)} AS {c}" for c in _SQL_RAW.split(", ")[6:]
+) + " FROM player_seasons"
+
+OBSERVATION_PARSING_SQL = f"""
+SELECT line_no,
+       NULLIF({_sql_trim('player_id')}, '') AS player_id_clean,
+       CASE WHEN regexp_full_match({_sql_trim('date_unix')}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                 THEN CAST(try_strptime({_sql_trim('date_unix')}, '%m/%d/%Y') AS DATE)
+            WHEN regexp_full_match({_sql_trim('date_unix')}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+                 THEN CAST(try_strptime({_sql_trim('date_unix')}, '%Y-%m-%d') AS DATE) END AS observation_date,
+       CASE WHEN abs({_sql_number('value')}) < 9.2e18 THEN CAST(trunc({_sql_number('value')}) AS BIGINT) END AS value_eur
+FROM market_values
+"""
+
+LEAGUE_NATION_SQL = f"""
+SELECT line_no,
+       CASE WHEN regexp_full_match({_sql_clean('comp')}, '[^ ]{{1,5}} .+')
+            THEN regexp_replace({_sql_clean('comp')}, '^[^ ]{{1,5}} ', '') ELSE {_sql_clean('comp')} END AS cleaned_comp,
+       string_split({_sql_clean('nation')}, ' ')[-1] AS cleaned_nation
+FROM player_seasons
+"""
+
+POSITION_GROUP_SQL = f"""
+WITH p AS (
+  SELECT line_no, {_sql_clean('pos')} AS cleaned,
+         list_transform(string_split({_sql_clean('pos')}, ','), lambda x: {_sql_trim('x')}) AS parts
+  FROM player_seasons
+)
+SELECT line_no,
+       CASE WHEN cleaned IS NULL THEN NULL
+            WHEN list_contains(parts, 'GK') THEN 'GK' WHEN list_contains(parts, 'FW') THEN 'FW'
+            WHEN list_contains(parts, 'MF') THEN 'MF' WHEN list_contains(parts, 'DF') THEN 'DF'
+            ELSE cleaned END AS position_group
+FROM p
+"""
+
+EXPOSURE_SQL = f"""
+WITH t AS (SELECT line_no, {_sql_number('age')} AS age, {_sql_number('minutes')} AS minutes FROM player_seasons)
+SELECT line_no, round_even(age * age, 4) AS age_squared,
+       CAST(CASE WHEN minutes < 900 THEN 1 ELSE 0 END AS INTEGER) AS low_minutes_flag,
+       CASE WHEN minutes < 450 THEN 'under_450' WHEN minutes < 900 THEN '450_to_899'
+            WHEN minutes < 1800 THEN '900_to_1799' WHEN minutes IS NOT NULL THEN '1800_plus' END AS minutes_bucket
+FROM t
+"""
+
+_RATE_COUNTS = ["goals", "assists", "shots", "shots_on_target", "crosses", "interceptions",
+                "tackles_won", "fouls", "fouled"]
+
+PER90_SQL = (
+    "WITH t AS (SELECT line_no, " + _sql_number("nineties") + " AS d, "
+    + ", ".join(f"{_sql_number(c)} AS {c}" for c in _RATE_COUNTS)
+    + " FROM player_seasons) SELECT line_no, "
+    + ", ".join(f"CASE WHEN d > 0 THEN round_even({c} / d, 6) END AS {c}_per90" for c in _RATE_COUNTS)
+    + " FROM t"
+)
+
+ANCHOR_LOOKUP_SQL = f"""
+SELECT s.line_no, {_sql_clean('s.season')} AS season, a.valuation_date,
+       CAST(year(a.valuation_date) AS INTEGER) AS season_end_year
+FROM player_seasons s LEFT JOIN season_anchors a ON a.season = {_sql_clean('s.season')}
+"""
+
+_SQL_PANEL = f"""
+panel AS (
+  SELECT concat_ws('_', coalesce({_sql_clean('trmrkt_player_id')}, ''), coalesce({_sql_clean('r.season')}, ''),
+                   coalesce(translate({_sql_clean('squad')}, '/\\ ,', '--_'), ''),
+                   coalesce(translate({_sql_clean('comp')}, '/\\ ,', '--_'), ''),
+                   CAST(row_number() OVER (ORDER BY line_no) AS VARCHAR)) AS row_id,
+         trmrkt_player_id, {_sql_clean('r.season')} AS season, squad, comp, a.valuation_date
+  FROM resolved r LEFT JOIN season_anchors a ON a.season = {_sql_clean('r.season')}
+)"""
+
+_SQL_OBSERVATIONS = f"""
+observations AS (
+  SELECT o.line_no, o.player_id_clean AS trmrkt_player_id, o.observation_date, o.value_eur
+  FROM ({OBSERVATION_PARSING_SQL}) o
+  WHERE o.observation_date IS NOT NULL AND o.value_eur > 0
+    AND o.player_id_clean IN (SELECT trmrkt_player_id FROM panel)
+)"""
+
+RELEVANT_OBSERVATIONS_SQL = f"""
+WITH resolved AS ({RESOLVED_LINES_SQL}), {_SQL_PANEL}, {_SQL_OBSERVATIONS}
+SELECT line_no, trmrkt_player_id, observation_date, value_eur FROM observations
+"""
+
+MARKET_VALUE_LABELS_SQL = f"""
+WITH resolved AS ({RESOLVED_LINES_SQL}), {_SQL_PANEL}, {_SQL_OBSERVATIONS},
+ranked AS (
+  SELECT p.row_id, o.observation_date, o.value_eur,
+         abs(date_diff('day', p.valuation_date, o.observation_date)) AS gap,
+         o.observation_date BETWEEN make_date(year(p.valuation_date), 5, 15)
+                                AND make_date(year(p.valuation_date), 8, 31) AS inside,
+         row_number() OVER (PARTITION BY p.row_id
+                            ORDER BY (o.observation_date BETWEEN make_date(year(p.valuation_date), 5, 15)
+                                      AND make_date(year(p.valuation_date), 8, 31)) DESC,
+                                     abs(date_diff('day', p.valuation_date, o.observation_date)),
+                                     o.observation_date, o.line_no) AS rk
+  FROM panel p JOIN observations o ON o.trmrkt_player_id = p.trmrkt_player_id
+  WHERE p.valuation_date IS NOT NULL
+),
+pick AS (SELECT * FROM ranked WHERE rk = 1)
+SELECT p.row_id, p.trmrkt_player_id, p.season, p.squad, p.comp, p.valuation_date,
+       CASE WHEN k.gap <= 120 THEN k.value_eur END AS market_value_eur,
+       k.observation_date AS market_value_date,
+       CAST(k.gap AS INTEGER) AS market_value_days_from_valuation,
+       CASE WHEN k.gap <= 120 THEN round_even(ln(1 + CAST(k.value_eur AS DOUBLE)), 8) END AS log_market_value_eur,
+       CAST(CASE WHEN k.inside THEN 1 ELSE 0 END AS INTEGER) AS market_value_in_window,
+       CAST(CASE WHEN k.gap > 120 THEN 1 ELSE 0 END AS INTEGER) AS market_value_stale,
+       CAST(CASE WHEN k.row_id IS NULL OR k.gap > 120 THEN 1 ELSE 0 END AS INTEGER) AS market_value_missing
+FROM panel p LEFT JOIN pick k ON k.row_id = p.row_id
+"""
+
+LABEL_STATUS_SQL = f"""
+WITH labels AS ({MARKET_VALUE_LABELS_SQL})
+SELECT season, count(*) AS rows,
+       count(*) FILTER (WHERE market_value_in_window = 1) AS in_window,
+       count(*) FILTER (WHERE market_value_in_window = 0 AND market_value_stale = 0 AND market_value_missing = 0) AS fresh_outside,
+       count(*) FILTER (WHERE market_value_stale = 1) AS stale,
+       count(*) FILTER (WHERE market_value_missing = 1 AND market_value_stale = 0) AS no_observation
+FROM labels GROUP BY season
+"""
+
+NAME_FORMS_SQL = f"""
+SELECT 'player_seasons' AS source, line_no, {_sql_clean('player')} AS display_name,
+       lower({_sql_trim('player')}) AS match_key FROM player_seasons
+UNION ALL
+SELECT 'market_values', line_no, {_sql_clean('player_name')}, lower({_sql_trim('player_name')}) FROM market_values
+"""
