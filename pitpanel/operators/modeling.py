@@ -75,8 +75,11 @@ def cohort_filter(min_minutes: float = MIN_MINUTES, in_window_only: bool = False
 
 
 def modeling_cohort(analytics: DataFrame, min_minutes: float = MIN_MINUTES, in_window_only: bool = False,
-                    seasons: list[str] = TRAIN_SEASONS + TEST_SEASONS) -> DataFrame:
-    """Rows fit for modelling with the 20 numeric inputs as double and categories filled."""
+                    seasons: list[str] = TRAIN_SEASONS + TEST_SEASONS, extra: list[Column] = ()) -> DataFrame:
+    """Rows fit for modelling with the 20 numeric inputs as double and categories filled.
+
+    ``extra`` columns of the analytics table are carried along after the targets.
+    """
     kept = analytics.where(cohort_filter(min_minutes, in_window_only, seasons))
     return kept.select(
         "row_id", "player",
@@ -84,6 +87,7 @@ def modeling_cohort(analytics: DataFrame, min_minutes: float = MIN_MINUTES, in_w
         *[F.coalesce(F.col(c), F.lit(UNKNOWN)).alias(c) for c in CATEGORICAL_INPUTS],
         F.col(RAW_TARGET).cast("double").alias(RAW_TARGET),
         F.col(TARGET).cast("double").alias(TARGET),
+        *extra,
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import boosting, evaluation, modeling, profiling
 from ..operators.modeling import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
+from ..session import materialize
 from .build import Build
 
 GLOBAL = "global"
@@ -38,11 +39,13 @@ class Analysis:
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return modeling.modeling_cohort(self.analytics, self.min_minutes, self.in_window_only)
+        """The modelling cohort, written once to the checkpoint folder: every
+        preparation statistic, fit and score reads it again."""
+        return materialize(modeling.modeling_cohort(self.analytics, self.min_minutes, self.in_window_only))
 
     @cached_property
     def split_rows(self) -> DataFrame:
-        rows = modeling.assign_split(self.cohort).persist()
+        rows = modeling.assign_split(self.cohort)
         modeling.require_both_sides(rows)
         return rows
 
@@ -389,13 +392,12 @@ VARIANTS = ["base", "no_contract_transfer_features", "in_window_labels_only", "m
 def sensitivity_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test errors of the linear models on four cohort variants, fitted in one grouped pass."""
     b = Build(spark, base_dir)
-    wide = modeling.modeling_cohort(b.analytics)
-    flags = b.analytics.select(
-        "row_id",
+    flags = [
         (F.coalesce(F.col("market_value_in_window"), F.lit(0)) == 1).alias("_inw"),
         (F.coalesce(F.col("minutes"), F.lit(0.0)) >= 900).alias("_m900"),
-    )
-    rows = modeling.assign_split(wide).join(flags, "row_id")
+    ]
+    wide = materialize(modeling.modeling_cohort(b.analytics, extra=flags))
+    rows = modeling.assign_split(wide)
     variant = F.explode(F.array(
         F.lit("base"), F.lit("no_contract_transfer_features"),
         F.when(F.col("_inw"), F.lit("in_window_labels_only")),
