@@ -41,7 +41,8 @@ class Analysis:
     def cohort(self) -> DataFrame:
         """The modelling cohort, written once to the checkpoint folder: every
         preparation statistic, fit and score reads it again."""
-        return materialize(modeling.modeling_cohort(self.analytics, self.min_minutes, self.in_window_only))
+        return materialize(modeling.modeling_cohort(self.analytics, self.min_minutes, self.in_window_only),
+                           "modeling-cohort")
 
     @cached_property
     def split_rows(self) -> DataFrame:
@@ -396,7 +397,7 @@ def sensitivity_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.coalesce(F.col("market_value_in_window"), F.lit(0)) == 1).alias("_inw"),
         (F.coalesce(F.col("minutes"), F.lit(0.0)) >= 900).alias("_m900"),
     ]
-    wide = materialize(modeling.modeling_cohort(b.analytics, extra=flags))
+    wide = materialize(modeling.modeling_cohort(b.analytics, extra=flags), "sensitivity-cohort")
     rows = modeling.assign_split(wide)
     variant = F.explode(F.array(
         F.lit("base"), F.lit("no_contract_transfer_features"),

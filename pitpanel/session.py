@@ -55,12 +55,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the copy.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
     Used for tables that many later jobs read (the modelling cohort feeds every
-    fit): they are computed once, and a lost executor re-reads the written
-    copy instead of recomputing the whole lineage.
+    fit): the plan runs once, later jobs scan the written copy, and a lost
+    executor re-reads files instead of recomputing the whole lineage.  Unlike an
+    RDD checkpoint of an unpersisted plan, the write does not run the plan a
+    second time.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -68,12 +68,29 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+# Column whose hash spreads the rows of a raw table over tasks.
+SPREAD_KEYS = {"player_seasons": "line_no", "market_values": "line_no", "history_docs": "file_name"}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Scan one raw table of ``base_dir`` with its declared schema."""
+    """Scan one raw table of ``base_dir`` with its declared schema.
+
+    Every raw row goes through text parsing (Unicode trimming, number, date and
+    JSON parsing), which costs far more than reading it.  A large table is
+    split into many scan tasks anyway; a table stored as a few big row groups
+    is scanned by fewer tasks than the cluster has cores, so it is spread by
+    a key hash over the default parallelism before any parsing.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    key = SPREAD_KEYS.get(name)
+    if key is not None:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, key)
+    return df
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
