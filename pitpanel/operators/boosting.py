@@ -71,14 +71,23 @@ PARALLEL_FITS = 8
 
 
 def fit_boosting_segments(rows: DataFrame, prep: Preparation, segments: list[str],
-                          rounds: int = ROUNDS, parallel: int = PARALLEL_FITS, **kwargs) -> list[BoostedFit]:
-    """One boosted model per segment, fitted concurrently; results in ``segments`` order."""
-    if not segments:
+                          rounds: int = ROUNDS, parallel: int = PARALLEL_FITS, also=None,
+                          **kwargs) -> list[BoostedFit]:
+    """One boosted model per segment, fitted concurrently; results in ``segments`` order.
+
+    ``also`` is an optional callable (another independent fit) run in the same
+    pool, so a global model and the segment models train side by side.
+    """
+    tasks = [lambda seg=seg: fit_boosting(rows, prep, seg, rounds=rounds, **kwargs) for seg in segments]
+    if also is not None:
+        tasks.append(also)
+    if not tasks:
         return []
 
     @inheritable_thread_target
-    def fit_one(seg: str) -> BoostedFit:
-        return fit_boosting(rows, prep, seg, rounds=rounds, **kwargs)
+    def run(task):
+        return task()
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(segments)))) as pool:
-        return list(pool.map(fit_one, segments))
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tasks)))) as pool:
+        results = list(pool.map(run, tasks))
+    return results[: len(segments)]

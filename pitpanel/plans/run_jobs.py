@@ -11,11 +11,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import boosting, evaluation, profiling, quality, resolution
-from ..session import scratch_path
-from .analysis_jobs import GLOBAL, Analysis
+from ..session import materialize, scratch_path
+from .analysis_jobs import Analysis
 from .build import Build
 from .model_jobs import segment_predictions
 
@@ -83,11 +82,12 @@ def evaluation_tables(a: Analysis, rounds: int) -> dict[str, DataFrame]:
     predictions table."""
     analytics = a.analytics
     matrix = profiling.correlation_matrix(analytics)
-    preds = a.predictions.unionByName(a.boosted_predictions)
-    seg_preds, _ = segment_predictions(a, rounds)
-    metrics = evaluation.regression_metrics(preds.unionByName(seg_preds))
+    seg_preds, _ = segment_predictions(a, rounds, with_global=True)
+    # One written predictions table feeds every error report below.
+    all_preds = materialize(a.predictions.unionByName(a.boosted_predictions).unionByName(seg_preds), "predictions")
+    metrics = evaluation.regression_metrics(all_preds)
     board = evaluation.leaderboard(metrics)
-    best = evaluation.best_model_rows(preds, board)
+    best = evaluation.best_model_rows(all_preds.where("scope = 'global'"), board)
     return {
         "missingness_profile": profiling.missingness(analytics),
         "category_counts": profiling.category_counts(analytics),
@@ -97,7 +97,7 @@ def evaluation_tables(a: Analysis, rounds: int) -> dict[str, DataFrame]:
         "dataset_overview": profiling.dataset_overview(analytics),
         "target_histogram": profiling.histogram(analytics),
         "group_box_stats": profiling.group_box_stats(analytics),
-        "predictions": preds.unionByName(seg_preds),
+        "predictions": all_preds,
         "regression_metrics": metrics,
         "model_leaderboard": board,
         "error_by_group": evaluation.error_by_group(best),
@@ -108,6 +108,13 @@ def evaluation_tables(a: Analysis, rounds: int) -> dict[str, DataFrame]:
 
 def run_analysis(spark: SparkSession, base_dir: str, out_dir: str, analytics: DataFrame | None = None,
                  rounds: int = boosting.ROUNDS) -> list[tuple]:
+    """Write every diagnostic table below ``out_dir``.
+
+    Without a written analytics table the built one is written once first, so
+    the profiles and the cohort all scan the same stored copy.
+    """
+    if analytics is None:
+        analytics = materialize(Build(spark, base_dir).analytics, "season-analytics")
     a = Analysis(spark, base_dir, rounds=rounds, analytics=analytics)
     written = []
     for name, df in evaluation_tables(a, rounds).items():
