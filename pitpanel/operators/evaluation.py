@@ -7,6 +7,9 @@ and the prediction search are all aggregates or filters of it.
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,42 +115,51 @@ def prediction_search(rows: DataFrame, pattern: str | None) -> DataFrame:
     return rows.where(hit).orderBy("player", "season", "row_id")
 
 
+# Cumulative probabilities of Poisson(1) at 0..7; a draw past the last is 8.
+POISSON1_CDF = list(accumulate(math.exp(-1.0) / math.factorial(k) for k in range(8)))
+
+
+def poisson1_weight(u: Column) -> Column:
+    """Poisson(1) draw from a uniform ``u`` in [0, 1) by inverting the CDF."""
+    w = F.lit(len(POISSON1_CDF))
+    for k in reversed(range(len(POISSON1_CDF))):
+        w = F.when(u < F.lit(POISSON1_CDF[k]), F.lit(k)).otherwise(w)
+    return w
+
+
 def bootstrap_intervals(rows: DataFrame, resamples: int = 500, seed: int = 42,
                         lower_q: float = 0.025, upper_q: float = 0.975) -> DataFrame:
     """Percentile bootstrap of test RMSE and MAE of the log residuals.
 
-    Each resample draws n row positions with replacement from a seeded hash of
-    (seed, resample, draw), so draws do not depend on partitioning.  Draws are
-    generated with ``range`` across the cluster, counted per (resample,
-    position) map-side, and joined to the residuals by position.
+    Each resample weights every row by a Poisson(1) count drawn from a seeded
+    hash of (seed, resample, row_id): the large-n form of drawing n rows with
+    replacement, with the same draws serving both metrics.  Rows are exploded
+    over the resamples and reduced per resample with partial aggregation, so
+    the shuffle carries one row per resample and task whatever the row count,
+    and the draws do not depend on partitioning.
     """
-    from .ordering import with_position
-
-    bucketed = rows.select("row_id", "residual_log").withColumn("_b", F.pmod(F.xxhash64("row_id"), F.lit(64)))
-    positioned = with_position(bucketed, [F.col("_b"), F.col("row_id")], F.col("_b"), "_pos")
     spark = rows.sparkSession
-    estimate = rows.agg(
-        F.sqrt(F.avg(F.col("residual_log") ** 2)).alias("rmse_log"),
-        F.avg(F.abs("residual_log")).alias("mae_log"),
+    base = rows.select("row_id", F.col("residual_log").alias("r"))
+    estimate = base.agg(
+        F.sqrt(F.avg(F.col("r") ** 2)).alias("rmse_log"),
+        F.avg(F.abs("r")).alias("mae_log"),
         F.count(F.lit(1)).alias("n"),
     )
-    n = estimate.first()["n"]
-    if not n:
-        return spark.createDataFrame([], "metric string, estimate double, lower double, upper double, resamples int")
-    draws = spark.range(0, resamples * n).select(
-        (F.col("id") / n).cast("long").alias("rep"),
-        F.pmod(F.xxhash64(F.lit(seed), (F.col("id") / n).cast("long"), F.col("id") % n), F.lit(n)).alias("_pos0"),
-    ).groupBy("rep", "_pos0").agg(F.count(F.lit(1)).alias("w"))
-    indexed = positioned.select((F.col("_pos") - 1).alias("_pos0"), "residual_log")
-    per_rep = draws.join(indexed, "_pos0").groupBy("rep").agg(
-        F.sqrt(F.sum(F.col("w") * F.col("residual_log") ** 2) / F.lit(n)).alias("rmse_log"),
-        (F.sum(F.col("w") * F.abs("residual_log")) / F.lit(n)).alias("mae_log"),
-    )
+    u = (F.pmod(F.xxhash64(F.lit(seed), F.col("rep"), F.col("row_id")), F.lit(1 << 53)).cast("double")
+         / F.lit(float(1 << 53)))
+    weighted = base.select("row_id", "r", F.explode(F.sequence(F.lit(1), F.lit(resamples))).alias("rep")).withColumn(
+        "w", poisson1_weight(u))
+    per_rep = weighted.groupBy("rep").agg(
+        F.sum("w").alias("sw"),
+        F.sum(F.col("w") * F.col("r") ** 2).alias("s2"),
+        F.sum(F.col("w") * F.abs("r")).alias("s1"),
+    ).where(F.col("sw") > 0).select(
+        F.sqrt(F.col("s2") / F.col("sw")).alias("rmse_log"), (F.col("s1") / F.col("sw")).alias("mae_log"))
     bounds = per_rep.agg(
         F.percentile("rmse_log", [lower_q, upper_q]).alias("b_rmse"),
         F.percentile("mae_log", [lower_q, upper_q]).alias("b_mae"),
     )
-    joined = estimate.join(bounds, how="inner")
+    joined = estimate.where(F.col("n") > 0).join(bounds, how="inner")
     return joined.select(F.explode(F.array(
         F.struct(F.lit("rmse_log").alias("metric"), F.col("rmse_log").alias("estimate"),
                  F.col("b_rmse")[0].alias("lower"), F.col("b_rmse")[1].alias("upper")),
