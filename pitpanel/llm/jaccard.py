@@ -8,9 +8,10 @@ few members, so their smallest hashes (a prefix of each set) must largely agree:
   ``_spare_length``.  A pair then shares several listed shingles, not just one.
 * Shingles that at most ``rare`` sets list are indexed alone; a pair is a candidate
   only if it shares as many of them as the longer prefix guarantees.
-* More frequent shingles (long copied passages, large groups of near copies) are
-  indexed as combinations of two, and only for sets that list so many frequent
-  shingles that rare ones may not suffice.
+* Sets that list so many frequent shingles (long copied passages, large groups of near
+  copies) that rare ones may not suffice are extended to all their shingles and indexed
+  by combinations: the shingles are dealt into more parts than two similar sets
+  can have differences, so some part holds the same combination in both.
 * Candidates are compared on their whole sets, inside their group of candidates
   and in blocks, and only until the group is known to be connected.
 
@@ -26,7 +27,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitpanel.llm.frames import release_shuffles, written
@@ -112,7 +113,7 @@ def _row(bucket: int, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
 
 def _meet(rare: int, percent: int):
     """Postings of a bucket to pairs that share rare shingles (a, b, their sizes, how many), and to
-    the sets that list a frequent one (a, its size, the shingle)."""
+    the sets that list frequent ones (a, null, its size, null, how many)."""
     def meet(table: pa.Table) -> pa.Table:
         kind = table.column("kind").to_numpy()
 
@@ -125,7 +126,8 @@ def _meet(rare: int, percent: int):
         run = np.cumsum(np.diff(tokens, prepend=~tokens[:1]) != 0) - 1
         total = np.bincount(run, weights)[run] if len(run) else run
         listed = (total > rare) & (weights == 1)
-        frequent = [np.concatenate(x) for x in zip((tokens[listed], docs[listed], sizes[listed]), (column(c, t, 1) for c, t in (("tokens", np.uint64), ("docs", np.int64), ("sizes", np.int32))))]
+        frequent = np.concatenate([np.stack([docs, sizes], axis=1)[listed], np.stack([column("docs", np.int64, 1), column("sizes", np.int32, 1)], axis=1)])
+        frequent, often = np.unique(frequent, axis=0, return_counts=True)
         several = (total > 1) & (total <= rare)
         run, docs, sizes = run[several], docs[several], sizes[several].astype(np.int64)
         pairs = [np.zeros((0, 4), np.int64)]
@@ -140,31 +142,37 @@ def _meet(rare: int, percent: int):
         pairs = pairs[np.lexsort(pairs.T)]
         firsts = np.flatnonzero(np.any(np.diff(pairs, axis=0, prepend=-1 - pairs[:1]) != 0, axis=1))
         shared = np.diff(firsts, append=len(pairs))
-        found = [np.concatenate(x) for x in zip((*pairs[firsts].T, shared), (frequent[1], np.zeros(len(frequent[1]), np.int64), frequent[2], np.zeros(len(frequent[1]), np.int64), np.zeros(len(frequent[1]), np.int64)))]
-        tokens = np.concatenate([np.zeros(len(firsts), np.int64), frequent[0].view(np.int64)])
-        return pa.table([*(pa.array(x.astype(np.int64)) for x in found), pa.array(tokens)], names=["a", "b", "size_a", "size_b", "shared", "token"])
+        names, none = ["a", "b", "size_a", "size_b", "shared"], pa.nulls(len(frequent), pa.int64())
+        return pa.concat_tables([pa.table([*map(pa.array, pairs[firsts].T), pa.array(shared)], names=names),
+                                 pa.table([pa.array(frequent[:, 0]), none, pa.array(frequent[:, 1]), none, pa.array(often)], names=names)])
     return meet
 
 
+def part_combinations(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the shingles of each part; similar sets have one of them in common.
+
+    The number of parts follows the size class, and so each set is dealt out for its own
+    class and the next one.  A part may be empty; that says something only if so many are
+    that two similar sets could differ in all others.
+    """
+    found, own = [], int(math.log(len(shingles), _CLASS))
+    for size_class in (own, own + 1):
+        most = int(2 * _CLASS ** (size_class + 1) * (100 - percent) / (100 + percent))
+        part = (mixed(shingles + np.uint64(size_class)) % np.uint64(most + 2 + most // 8)).astype(np.int64)
+        sums = mixed(np.arange(most + 2 + most // 8, dtype=np.uint64) + np.uint64(size_class << 32))
+        np.add.at(sums, part, mixed(shingles))
+        filled = np.bincount(part, minlength=len(sums)) > 0
+        found.append(sums[filled] if filled.sum() > most else sums)
+    return np.unique(np.concatenate(found)).view(np.int64)
+
+
 def _combine(percent: int):
-    """Sets with many frequent shingles to their combinations of two."""
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, size, tokens in zip(*(batch.column(c).to_pylist() for c in ("a", "size_a", "tokens"))):
-                if len(tokens) <= _spare_length(percent * size // 100, percent) // 2:
-                    continue
-                tokens, found = np.sort(np.array(tokens, np.int64).view(np.uint64)), []
-                size_class = int(math.log(size, _CLASS))
-                for k in (size_class, size_class + 1):
-                    # A missed pair shares more frequent shingles than there are parts: two of them lie in one part.
-                    parts = max(1, _spare_length(int(_CLASS ** (k - 1)), percent) // 2)
-                    part = mixed(tokens) % np.uint64(parts)
-                    for p in np.unique(part):
-                        own = tokens[part == p]
-                        a, b = np.triu_indices(len(own), 1)
-                        found.append(mixed(mixed(own[a] + np.uint64(k)) + own[b]))
-                found = np.unique(np.concatenate(found)).view(np.int64)
-                yield pa.record_batch([pa.array(found), pa.array(np.full(len(found), doc))], names=["combination", "doc"])
+            found = [part_combinations(np.frombuffer(x, np.uint64), percent) for x in batch.column("shingles").to_pylist()]
+            if found:
+                docs = np.repeat(batch.column("doc").to_numpy(), [len(x) for x in found])
+                yield pa.record_batch([pa.array(np.concatenate(found)), pa.array(docs)], names=["combination", "doc"])
     return combine
 
 
@@ -217,11 +225,15 @@ def _whole_sets(length: int):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_bytes(batches, "text", SLICE_BYTES):
             sets = pa.array([x.tobytes() for x in shingle_sets(part.column("text"), length)], pa.binary())
-            columns = ["doc", "component", "block", "left", "right"]
-            yield pa.record_batch([*(part.column(c) for c in columns), sets], names=[*columns, "shingles"])
+            yield pa.record_batch([part.column("doc"), part.column("combine"), sets], names=["doc", "combine", "shingles"])
     return whole
 
 
+def _spare(size: Column, percent: int) -> Column:
+    """``_spare_length`` as a column."""
+    return F.greatest(F.lit(2), F.floor((size - F.ceil(size * percent / 100) + 1) / 2))
+
+
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, rare: int = 20, block_rows: int = 1000,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: (id, n_shingles, component_id), for links of ``percent`` similarity or more.
@@ -241,20 +253,24 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, rare:
 
     single = sets.where("prefix is not null").join(equal.select("set_key", F.col("same").alias("doc")), ["set_key", "doc"], "left_semi")
     met = written(single.select("doc", "n_shingles", "prefix").mapInArrow(_post(buckets, rare), _POSTINGS).groupBy("bucket")
-                  .applyInArrow(_meet(rare, percent), "a long, b long, size_a long, size_b long, shared long, token long"), "shared")
+                  .applyInArrow(_meet(rare, percent), "a long, b long, size_a long, size_b long, shared long"), "shared")
     release_shuffles(spark)
-    smaller = F.least("size_a", "size_b")
-    misses = smaller - F.ceil(smaller * percent / 100)
-    least = 1 + F.ceil(F.greatest(F.lit(2), F.floor((misses + 1) / 2)) / 2)
-    pairs = met.where("shared > 0").groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= least).select("a", "b")
-    frequent = met.where("shared = 0").groupBy("a", "size_a").agg(F.collect_list("token").alias("tokens"))
-    combined = written(frequent.mapInArrow(_combine(percent), "combination long, doc long"), "combinations")
+    # A similar pair shares more listed shingles than there are spare ones.  At least half of them are
+    # rare, or else both sets list more than half as many frequent ones.
+    least = 1 + F.ceil(_spare(F.least("size_a", "size_b"), percent) / 2)
+    pairs = written(met.where("b is not null").groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= least).select("a", "b"), "pairs")
+    many = met.where("b is null").groupBy("a", "size_a").agg(F.sum("shared").alias("n"))
+    many = many.where(F.col("n") > F.floor(_spare(F.floor(F.col("size_a") * percent / 100), percent) / 2))
+    wanted = many.select("a", F.lit(True).alias("combine")).union(pairs.select("a", F.lit(False))).union(pairs.select("b", F.lit(False)))
+    wanted = wanted.groupBy(F.col("a").alias("doc")).agg(F.max("combine").alias("combine"))
+    whole = written(texts.join(wanted, "doc").mapInArrow(_whole_sets(length), "doc long, combine boolean, shingles binary"), "whole")
+
+    combined = written(whole.where("combine").mapInArrow(_combine(percent), "combination long, doc long"), "combinations")
     stars = combined.groupBy("combination").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1")
     stars = combined.join(stars, "combination").where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
 
-    candidates = in_blocks(components(pairs.union(stars)), ["component"], "node", block_rows)
-    compared = texts.join(written(candidates, "candidates"), F.col("doc") == F.col("node")).drop("node")
-    compared = compared.mapInArrow(_whole_sets(length), "doc long, component long, block int, left int, right int, shingles binary")
+    candidates = in_blocks(components(pairs.union(stars)), ["component"], "node", block_rows).withColumnRenamed("node", "doc")
+    compared = whole.drop("combine").join(candidates, "doc")
     links = written(compared.groupBy("component", "left", "right").applyInArrow(_verify(percent), "a long, b long"), "similar")
     release_shuffles(spark)
     groups = equal.join(components(links).withColumnRenamed("node", "same"), "same", "left").select("set_key", F.coalesce("component", "same").alias("component"))
