@@ -110,7 +110,7 @@ def prediction_search(rows: DataFrame, pattern: str | None) -> DataFrame:
     """Rows whose player or row_id contains a case-insensitive regex match; blank finds nothing."""
     if pattern is None or not pattern.strip():
         return rows.where(F.lit(False))
-    rx = "(?i)" + pattern
+    rx = "(?iu)" + pattern
     hit = F.coalesce(F.col("player").rlike(rx), F.lit(False)) | F.coalesce(F.col("row_id").rlike(rx), F.lit(False))
     return rows.where(hit).orderBy("player", "season", "row_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import cleaned_comp, cleaned_nation, position_group
 from ..functions.numbers import parse_double
 from ..functions.text import clean_text
-from .ordering import numeric_bucket, with_position
+from .ordering import with_position
 
 # Counts turned into per-90-minute rates.
 RATE_COUNTS = [
@@ -88,9 +88,7 @@ def season_panel(resolved: DataFrame, anchors: DataFrame) -> DataFrame:
     n is the 1-based rank of line_no among all resolved lines, computed per
     line-number range so no single task sorts the whole table.
     """
-    ranked = with_position(
-        resolved, [F.col("line_no")], numeric_bucket(F.col("line_no")), "_n"
-    )
+    ranked = with_position(resolved, [F.col("line_no")], "_n")
     typed = ranked.select(
         "*",
         *[parse_double(c).alias(f"_{c}") for c in ["age", "minutes", "starts", "nineties"] + RATE_COUNTS],

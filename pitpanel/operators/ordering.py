@@ -1,10 +1,9 @@
 """Dense 1-based positions in a global order without a single-partition window.
 
-A global ``row_number()`` sorts every row in one task.  Here each row gets a
-coarse, order-preserving bucket; rows are numbered inside their bucket (one
-task per bucket, bucket size bounded by construction) and the bucket offsets
-come from a running sum over the per-bucket counts, a table with one row per
-bucket that is broadcast back.
+A global ``row_number()`` sorts every row in one task.  Here the rows are range
+partitioned by the order itself, sorted inside their partition and written once;
+each row's position is its place in its partition plus the rows of the
+partitions before it, a sum over one row per partition.
 """
 
 from __future__ import annotations
@@ -12,38 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Line numbers and numeric IDs are grouped 65,536 consecutive values per bucket,
-# so a bucket never holds more than that many distinct keys.
-BUCKET_BITS = 16
+from ..session import materialize
 
+# monotonically_increasing_id() holds the partition above these bits and the row's place below.
+PLACE_BITS = 33
 
-def numeric_bucket(c: Column) -> Column:
-    return F.floor(c / F.lit(1 << BUCKET_BITS))
 
-
-def with_position(
-    df: DataFrame, order: list[Column], bucket: Column, name: str
-) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``.
-
-    ``bucket`` must be monotone in ``order`` (a larger bucket never holds an
-    earlier row) and ``order`` must be a total order on the rows.
-    """
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return (
-        tagged.withColumn("_local", local)
-        .join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_offset", "_local")
-    )
+def with_position(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order``, a total order on the rows."""
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(placed, "ordered").withColumn("_part", F.shiftright("_place", PLACE_BITS))
+    counts = placed.groupBy("_part").agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    position = F.col("_before") + F.col("_place").bitwiseAND((1 << PLACE_BITS) - 1) + 1
+    return placed.join(offsets, "_part").withColumn(name, position.cast("long")).drop("_part", "_place", "_before")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import id_sort_key, match_key, trim_ws, trimmed_or_null
-from .ordering import numeric_bucket, with_position
+from .ordering import with_position
 
 UNIQUE = "unique"
 AMBIGUOUS = "ambiguous"
@@ -128,13 +128,7 @@ def fetch_worklist(resolved: DataFrame, id_col: str = "trmrkt_player_id", limit:
         .distinct()
     )
     key = id_sort_key("player_id")
-    bucket = F.struct(
-        key["is_text"].alias("is_text"),
-        F.when(~key["is_text"], numeric_bucket(key["number"]))
-        .otherwise(F.ascii("player_id").cast("decimal(38,0)"))
-        .alias("b"),
-    )
-    ordered = with_position(ids, [key], bucket, "fetch_order")
+    ordered = with_position(ids, [key], "fetch_order")
     if limit is not None:
         ordered = ordered.where(F.col("fetch_order") <= limit)
     return ordered.select("player_id", "fetch_order")

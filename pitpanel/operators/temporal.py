@@ -183,12 +183,6 @@ CONTRACT_COLUMNS = [
 ]
 
 
-def classified(events: DataFrame) -> DataFrame:
-    return events.withColumn("is_loan", is_loan_expr(F.col("transfer_type"), F.col("fee_text"))).withColumn(
-        "is_free", is_free_expr(F.col("fee_text"), F.col("fee_eur"))
-    )
-
-
 def contract_features(panel: DataFrame, picks: DataFrame) -> DataFrame:
     joined = panel.select(*KEY_COLUMNS).join(picks, ["trmrkt_player_id", "valuation_date"], "left")
     cols = contract_columns(F.col("event"), F.col("valuation_date"))

@@ -231,22 +231,15 @@ def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long-form design of every split row in the linear (scaled) and tree (unscaled) forms."""
     a = Analysis(spark, base_dir)
     prep = a.prep
-    names = prep.design_names
-    attached = prep.attach(a.global_rows)
+    kept_numeric = {f"num__{c}" for c in _kept_numeric(prep)}
+    dropped = set(prep.design_names[: len(prep.numeric)]) - kept_numeric
     cells = []
     for form, scaled in (("linear", True), ("tree", False)):
-        for i, (name, x) in enumerate(zip(names, prep.design_exprs(scaled))):
-            kept = i >= len(prep.numeric) or True
-            if kept:
-                cells.append(F.struct(F.lit(form).alias("form"), F.lit(name).alias("name"),
-                                      F.lit(i).alias("ordinal"), x.alias("value")))
-    kept_numeric = {f"num__{c}" for c in _kept_numeric(prep)}
-    out = attached.select("row_id", F.explode(F.array(*cells)).alias("d")).select(
+        kept = [(name, x) for name, x in zip(prep.design_names, prep.design_exprs(scaled)) if name not in dropped]
+        cells += [F.struct(F.lit(form).alias("form"), F.lit(name).alias("name"), F.lit(i).alias("ordinal"), x.alias("value"))
+                  for i, (name, x) in enumerate(kept)]
+    return prep.attach(a.global_rows).select("row_id", F.explode(F.array(*cells)).alias("d")).select(
         "d.form", "row_id", "d.name", "d.ordinal", "d.value")
-    dropped = [n for n in names[: len(prep.numeric)] if n not in kept_numeric]
-    if dropped:
-        out = out.where(~F.col("name").isin(*dropped))
-    return out
 
 
 def _kept_numeric(prep: modeling.Preparation) -> list[str]:

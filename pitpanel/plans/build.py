@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, events, features, resolution, temporal
-from ..session import bounded_broadcast
 from ..sources import payloads, tables
 
 
@@ -37,11 +36,11 @@ class Build:
 
     @cached_property
     def anchors(self) -> DataFrame:
-        return bounded_broadcast(tables.season_anchors(self.spark, self.base_dir))
+        return tables.season_anchors(self.spark, self.base_dir)
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return bounded_broadcast(temporal.anchor_dates(tables.season_anchors(self.spark, self.base_dir)))
+        return temporal.anchor_dates(tables.season_anchors(self.spark, self.base_dir))
 
     # resolution
     @cached_property

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, events, features, quality, resolution, temporal
 from ..sources import csv_io, payloads
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from .build import Build
 
 
@@ -35,8 +35,10 @@ def unmatched_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def invalid_id_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First 25 resolved rows with a missing, blank or zero ID, plus the total count."""
-    return resolution.invalid_id_report(Build(spark, base_dir).resolved)
+    """First 25 resolved rows with a missing, blank or zero ID, plus the total count; fails if there is any."""
+    report = materialize(resolution.invalid_id_report(Build(spark, base_dir).resolved), "invalid-ids")
+    resolution.require_valid_ids(report)
+    return report
 
 
 def history_fetch_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,10 +134,14 @@ def season_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
     return Build(spark, base_dir).analytics
 
 
-def data_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Violation count of every data-quality check on the analytics table."""
+def data_quality_gate(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:
+    """Violation count of every data-quality check on the analytics table; ``strict`` fails if any is above 0."""
     b = Build(spark, base_dir)
-    return quality.quality_checks(b.analytics, b.dictionary)
+    report = quality.quality_checks(b.analytics, b.dictionary)
+    if strict:
+        report = materialize(report, "quality")
+        quality.enforce(report)
+    return report
 
 
 def label_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:

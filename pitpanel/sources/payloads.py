@@ -3,8 +3,8 @@
 A fetch is usable when its trimmed text is one complete JSON value with
 nothing after it and that value is not ``{}``, ``[]``, ``null`` or ``""``.
 Spark's ``try_parse_json`` tolerates trailing text after the first value, so
-the payload is parsed inside a one-element array: ``[<payload>]`` only parses
-to an array of length one when the payload is exactly one value.
+the payload is parsed inside a one-element array and inside an object.  Text
+after the value can close the array or the object early, but not both.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ def parsed_payload(text: Column) -> Column:
     """Variant of the single JSON value in ``text``, NULL when it is not exactly one value."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(single) == 1, F.element_at(single, 1))
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when((F.size(single) == 1) & member.isNotNull(), F.element_at(single, 1))
 
 
 def screen_payloads(docs: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 value observations arrive.
 
 The season panel is static.  Each arriving observation of a panel player is
-paired with the season anchors (a size-checked broadcast) and reduced per
+paired with the season anchors and reduced per
 (player, anchor) with the same window-first priority as the batch label join.
 The reduction is a streaming aggregation, so its state (one best pick per
 player and anchor, however late the observation's date or arrival) is kept in
@@ -43,13 +43,15 @@ def run_label_stream(spark: SparkSession, base_dir: str, state_dir: str,
     observations = temporal.valid_observations(cleaning.parse_value_observations(stream))
     relevant = observations.join(ids, "trmrkt_player_id", "left_semi")
     paired = temporal.observation_candidates(relevant, b.calendar)
+    batch_schema = ", ".join(f"`{c}` {t}" for c, t in best_picks(paired).dtypes)
     picks_dir = os.path.join(state_dir, "picks")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changed = batch
         if path_exists(spark, picks_dir):
-            written = best_picks(spark.read.parquet(picks_dir).drop("batch_id"))
-            changed = batch.join(written, PICK_KEY + ["order"], "left_anti")
+            # A run that stopped after this batch was written, but before it was committed, runs it again.
+            earlier = spark.read.schema(f"{batch_schema}, batch_id long").parquet(picks_dir).where(F.col("batch_id") != batch_id)
+            changed = batch.join(best_picks(earlier.drop("batch_id")), PICK_KEY + ["order"], "left_anti")
         changed.write.mode("overwrite").parquet(os.path.join(picks_dir, f"batch_id={batch_id}"))
 
     query = (
