@@ -16,6 +16,7 @@ from pitpanel.llm.mixing import mixed_sources
 from pitpanel.llm.passages import without_repeated_passages
 from pitpanel.llm.pieces import decode_pieces, encode_pieces
 from pitpanel.llm.quality import fit_quality, quality_scores
+from pitpanel.llm.search import top_matches
 from pitpanel.llm.tokens import token_counts
 from pitpanel.llm.urls import judged_urls
 from pitpanel.llm.vectors import near_vectors
@@ -77,6 +78,12 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_BOUND).cast("int").alias("predicted"))
 
 
+def document_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents most like each hundredth one, searched with its whole text."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    return top_matches(docs, docs.where("doc_id % 100 = 0"))
+
+
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-duplicate documents by five-word shingles."""
     return similar_documents(_read(spark, base_dir, "documents"))

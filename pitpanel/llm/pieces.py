@@ -99,9 +99,12 @@ class PieceEncoder:
         return np.frombuffer(b"".join(found), np.int32)
 
 
+piece_encoder = lru_cache(maxsize=1)(PieceEncoder)
+
+
 @lru_cache(maxsize=1)
-def piece_encoder(model: bytes) -> PieceEncoder:
-    return PieceEncoder(model)
+def _library(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
 def _read(docs: DataFrame, path: str):
@@ -142,7 +145,7 @@ def decode_pieces(docs: DataFrame, model_path: str, ids_column: str = "ids", tex
     model = _read(docs, model_path)
 
     def add(batches):
-        library = piece_encoder(model.value).library
+        library = _library(model.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
