@@ -1,10 +1,10 @@
 """Near-duplicate embeddings: spherical k-means cells and blocked cosine products.
 
 Vectors are compared within their label only.  Each vector lives in the cell of its nearest
-centre.  A pair over the similarity bound may lie on both sides of a border, but then both are
-near it: with unit vectors x and y at most ``chord`` apart and y nearer to centre c, x lies at most
-``chord`` from the plane halfway between its own centre and c.  So each vector also visits the
-cells whose border is that near, and no link is lost, however the centres fell.
+centre.  A pair over the similarity bound may lie on both sides of a border.  Its unit vectors are
+at most ``chord`` apart, so one of them is at most half of that from the plane between the two
+centres.  So each vector also visits the cells whose border is that near, and no link is lost,
+however the centres fell.  A pair that meets in both cells counts in the first.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,11 @@ from pitpanel.llm.graph import components, in_blocks
 _SLACK = 1e-9  # for rounding at the borders
 
 
+def _matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
@@ -43,52 +49,63 @@ def cell_centres(sample: np.ndarray, cells: int, rounds: int = 8, seed: int = 0)
 
 def _assign(centres, bound: float):
     """Vectors to one row per cell they live in or visit.  Other lengths than the centres' share a cell each."""
-    chord = math.sqrt(2 - 2 * bound)
+    reach = math.sqrt(2 - 2 * bound) / 2
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         middle = centres.value
         apart = np.linalg.norm(middle[:, None] - middle[None], axis=2)
         for batch in batches:
-            lists = batch.column("embedding").to_pylist()
-            fits = np.array([len(x) == middle.shape[1] for x in lists], bool)
-            rows, cells = np.flatnonzero(~fits), np.array([-len(x) for x, f in zip(lists, fits) if not f], np.int64)
-            home = np.ones(len(rows), bool)
+            lists = batch.column("embedding")
+            lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
+            fits = lengths == middle.shape[1]
+            rows, cells, own, near = np.flatnonzero(~fits), -lengths[~fits], -lengths, np.zeros((len(lists), 0), bool)
             if fits.any():
-                near = _unit(np.array([x for x, f in zip(lists, fits) if f])) @ middle.T
-                own = np.argmax(near, axis=1)
-                lead = near[np.arange(len(own)), own][:, None] - near
-                r, c = np.nonzero(lead <= chord * apart[own] + _SLACK)
-                rows, cells, home = np.concatenate([rows, np.flatnonzero(fits)[r]]), np.concatenate([cells, c]), np.concatenate([home, c == own[r]])
+                closeness = _unit(_matrix(lists.filter(pa.array(fits)))) @ middle.T
+                own[fits] = np.argmax(closeness, axis=1)
+                lead = closeness[np.arange(len(closeness)), own[fits]][:, None] - closeness
+                near = np.zeros((len(lists), len(middle)), bool)
+                near[fits] = lead <= reach * apart[own[fits]] + _SLACK
+                r, c = np.nonzero(near)
+                rows, cells = np.concatenate([rows, r]), np.concatenate([cells, c])
             part = batch.take(pa.array(rows))
-            yield pa.record_batch([*part.columns, pa.array(cells), pa.array(home)], names=[*part.schema.names, "cell", "home"])
+            masks = pa.array([x.tobytes() for x in np.packbits(near, axis=1)[rows]], pa.binary())
+            yield pa.record_batch([*part.columns, pa.array(cells), pa.array(own[rows]), masks], names=[*part.schema.names, "cell", "own", "cells"])
     return assign
 
 
 def _compare(bound: float):
     """Links of the vectors of two blocks of a cell: how many, and the smallest id each is connected with."""
     def compare(table: pa.Table) -> pa.Table:
-        ids, copies, home, block = (table.column(c).to_numpy() for c in ("same", "copies", "home", "block"))
-        vectors = _unit(np.array(table.column("embedding").to_pylist()))
+        ids, copies, own, block = (table.column(c).to_numpy() for c in ("same", "copies", "own", "block"))
+        vectors, cell = _unit(_matrix(table.column("embedding").combine_chunks())), table.column("cell")[0].as_py()
         left, right = (np.flatnonzero(block == table.column(c)[0].as_py()) for c in ("left", "right"))
         linked = vectors[left] @ vectors[right].T >= bound
         linked &= ids[left][:, None] != ids[right][None]
+        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+        a, b, linked = left[rows], right[columns], linked[np.ix_(rows, columns)]
+        counted = linked.copy()
+        if cell >= 0 and len(rows):
+            cells = np.unpackbits(np.stack([np.frombuffer(x, np.uint8) for x in table.column("cells").to_pylist()]), axis=1).astype(bool)
+            at_home = own == cell
+            # A pair of a resident and a visitor also meets in the visitor's cell if the resident visits that.
+            elsewhere = np.where(at_home[a][:, None], cells[a][:, own[b]] & (own[b] < cell)[None], cells[b][:, own[a]].T & (own[a] < cell)[:, None])
+            counted &= (at_home[a][:, None] | at_home[b][None]) & ((own[a][:, None] == own[b][None]) | ~elsewhere)
         counts = np.zeros(len(ids), np.int64)
-        counts[left] = linked @ copies[right]
+        counts[a] = counted @ copies[b]
         if block[left[0]] != block[right[0]]:
-            counts[right] = linked.T @ copies[left]
+            counts[b] = counted.T @ copies[a]
         root = ids.copy()
-        rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-        a, b, linked, before = left[rows], right[columns], linked[np.ix_(rows, columns)], None
+        before = None
         while len(rows) and not np.array_equal(before, root):
             before = root.copy()
             root[a] = np.minimum(root[a], np.where(linked, root[b][None], root[a][:, None]).min(axis=1))
             root[b] = np.minimum(root[b], np.where(linked, root[a][:, None], root[b][None]).min(axis=0))
-        found = (counts > 0) & home | (root != ids)
-        return pa.table({"a": ids[found], "b": root[found], "n": np.where(home, counts, 0)[found]})
+        found = (counts > 0) | (root != ids)
+        return pa.table({"a": ids[found], "b": root[found], "n": counts[found]})
     return compare
 
 
-def near_vectors(vectors: DataFrame, bound: float = 0.98, sample_rows: int = 20_000, block_rows: int = 1000,
+def near_vectors(vectors: DataFrame, bound: float = 0.98, sample_rows: int = 20_000, block_rows: int = 2000,
                  id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
     """One row per vector: (id, n_links, component_id, kept).
 
@@ -114,7 +131,7 @@ def near_vectors(vectors: DataFrame, bound: float = 0.98, sample_rows: int = 20_
     centres = spark.sparkContext.broadcast(cell_centres(sample, math.ceil(math.sqrt(n) / 16) or 1))
 
     types = dict(single.dtypes)
-    dealt = single.mapInArrow(_assign(centres, bound), f"label {types['label']}, embedding {types['embedding']}, same {types['same']}, copies long, cell long, home boolean")
+    dealt = single.mapInArrow(_assign(centres, bound), f"label {types['label']}, embedding {types['embedding']}, same {types['same']}, copies long, cell long, own long, cells binary")
     dealt = in_blocks(written(dealt, "cells"), ["label", "cell"], "same", block_rows)
     links = written(dealt.groupBy("label", "cell", "left", "right").applyInArrow(_compare(bound), "a long, b long, n long"), "near")
 
