@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,16 +72,17 @@ class Shard:
         self.ids = ids[order]
         terms, counts = [terms[k] for k in order], [counts[k] for k in order]
         lengths = np.array([c.sum() for c in counts], float)
-        doc = np.repeat(np.arange(len(ids)), [len(t) for t in terms])
+        doc = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t in terms])
         terms, counts = np.concatenate(terms), np.concatenate(counts)
-        place = np.minimum(np.searchsorted(wanted, terms), len(wanted) - 1)
+        place = np.minimum(np.searchsorted(wanted, terms), len(wanted) - 1).astype(np.int32)
         known = wanted[place] == terms
+        del terms
         place, doc, counts = place[known], doc[known], counts[known]
         order = np.argsort(place, kind="stable")
         place, self.doc, counts = place[order], doc[order], counts[order]
         self.weight = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.doc] / mean_words))
         self.ranges = -(-len(ids) // RANGE)
-        key = place * self.ranges + self.doc // RANGE
+        key = place.astype(np.int64) * self.ranges + self.doc // RANGE
         self.starts = np.flatnonzero(np.diff(key, prepend=-1))
         self.sizes = np.diff(self.starts, append=len(key))
         self.range = self.doc[self.starts] // RANGE
@@ -122,17 +124,21 @@ def _search(k: int, mean_words: float):
         found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
         if docs.num_rows and queries.num_rows:
             arrays = lambda table, column, kind: [np.frombuffer(x, kind) for x in table.column(column).to_pylist()]
-            terms = [np.array(x, np.int64).view(np.uint64) for x in queries.column("terms").to_pylist()]
-            wanted = np.unique(np.concatenate(terms))
+            lists = [queries.column(c).combine_chunks() for c in ("terms", "weights")]
+            cuts = np.cumsum(pc.list_value_length(lists[0]).to_numpy())[:-1]
+            terms, weights = (np.split(x.flatten().to_numpy(), cuts) for x in lists)
+            terms = [t.view(np.uint64) for t in terms]
+            wanted = np.sort(np.concatenate(terms))
+            wanted = wanted[np.diff(wanted, prepend=~wanted[:1]) != 0]
             shard = Shard(docs.column("id").to_numpy(), arrays(docs, "terms", np.uint64), arrays(docs, "counts", np.int32), wanted, mean_words)
-            for query, own, weights in zip(queries.column("query").to_pylist(), terms, queries.column("weights").to_pylist()):
-                ids, scores = shard.best(np.searchsorted(wanted, own), np.array(weights), k, query)
+            for query, own, weight in zip(queries.column("query").to_pylist(), terms, weights):
+                ids, scores = shard.best(np.searchsorted(wanted, own), weight, k, query)
                 found.append((np.full(len(ids), query), ids, scores))
         return pa.table([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query", "match", "score"])
     return search
 
 
-def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10, shard_docs: int = 8000, block_queries: int = 4000,
+def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10, shard_docs: int = 5000, block_queries: int = 4000,
                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The ``k`` documents that match each query best by BM25: (query_id, rank, doc_id, score).
 
