@@ -41,7 +41,10 @@ def rule_index(spark, rules: list[tuple[str, str]]) -> DataFrame:
             raise ValueError(f"a rule is a host with a path and allow or block, not {rule!r}, {verdict!r}")
     found = Counter(t for rule, _ in rules for t in set(_literal_tokens(rule)))
     rows = [(min(_literal_tokens(rule), key=lambda t: (found[t], -len(t), t)), rule, rf"^([^/]*\.)?\Q{rule}\E", verdict) for rule, verdict in rules]
-    return spark.createDataFrame(rows, "token string, rule string, regex string, verdict string")
+    names = ["token", "rule", "regex", "verdict"]
+    if not rows:
+        return spark.range(0).select(*[F.lit("").alias(n) for n in names])
+    return spark.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(n) for v, n in zip(row, names)]) for row in rows])))
 
 
 def judged_urls(pages: DataFrame, rules: list[tuple[str, str]], default: str = "allow", url_column: str = "url") -> DataFrame:
