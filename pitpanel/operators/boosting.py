@@ -53,7 +53,8 @@ def fit_boosting(rows: DataFrame, prep: Preparation, segment_value: str, rounds:
     """Fit one boosted model on the training rows of one segment."""
     train = rows.where((F.col(role) == "train") & (F.col(segment) == segment_value))
     holder = BoostedFit(segment_value, prep, None)
-    design = holder.design(train, segment).select("features", F.col(target).alias("label")).cache()
+    # Every round runs several jobs over the design, so its partitions are merged to Spark's advised size once.
+    design = holder.design(train, segment).select("features", F.col(target).alias("label")).hint("rebalance").cache()
     gbt = GBTRegressor(
         featuresCol="features", labelCol="label", maxIter=rounds, stepSize=learning_rate,
         seed=seed, maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_LEAF, maxBins=MAX_BINS,

@@ -208,45 +208,57 @@ def _gram_aggregates(xs: list[Column], y: Column) -> list[Column]:
     return aggs
 
 
-def _solve(row, p: int, alpha: float | None) -> tuple[float, np.ndarray]:
+def centred_gram(row, p: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centred cross products and means of the ``p`` design columns from one row of sums."""
     n = float(row["n"])
-    sx = np.array([row[f"s{i}"] for i in range(p)], dtype=float)
+    means = np.array([row[f"s{i}"] for i in range(p)], dtype=float) / n
     g = np.zeros((p, p))
     for i in range(p):
         for j in range(i, p):
             g[i, j] = g[j, i] = row[f"g{i}_{j}"]
-    r = np.array([row[f"r{i}"] for i in range(p)], dtype=float)
-    mx, my = sx / n, float(row["sy"]) / n
-    sxx = g - n * np.outer(mx, mx)
-    sxy = r - n * mx * my
-    if alpha is None:
-        vals, vecs = np.linalg.eigh(sxx)
-        top = max(vals.max(), 0.0)
-        keep = vals > RANK_TOLERANCE * top if top > 0 else np.zeros_like(vals, dtype=bool)
-        inv = np.where(keep, 1.0 / np.where(keep, vals, 1.0), 0.0)
-        w = vecs @ (inv * (vecs.T @ sxy))
-    else:
-        w = np.linalg.solve(sxx + alpha * np.eye(p), sxy)
+    return g - n * np.outer(means, means), means
+
+
+def least_norm(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Smallest weights that solve the normal equations, also when columns are redundant."""
+    vals, vecs = np.linalg.eigh(gram)
+    top = max(vals.max(), 0.0)
+    keep = vals > RANK_TOLERANCE * top if top > 0 else np.zeros_like(vals, dtype=bool)
+    inv = np.where(keep, 1.0 / np.where(keep, vals, 1.0), 0.0)
+    return vecs @ (inv * (vecs.T @ target))
+
+
+def solve_linear(row, p: int, alpha: float | None) -> tuple[float, np.ndarray]:
+    """Intercept and weights from one row of sums; ``alpha`` None is plain least squares."""
+    n = float(row["n"])
+    sxx, mx = centred_gram(row, p)
+    my = float(row["sy"]) / n
+    sxy = np.array([row[f"r{i}"] for i in range(p)], dtype=float) - n * mx * my
+    w = least_norm(sxx, sxy) if alpha is None else np.linalg.solve(sxx + alpha * np.eye(p), sxy)
     return my - float(mx @ w), w
 
 
+def gram_rows(rows: DataFrame, prep: Preparation, segment: str = "segment", role: str = "role",
+              target: str = TARGET) -> list:
+    """Sums of the design columns' products over the training rows, one row per segment."""
+    train = prep.attach(rows.where(F.col(role) == "train"), segment)
+    return train.groupBy(segment).agg(*_gram_aggregates(prep.design_exprs(scaled=True), F.col(target))).collect()
+
+
 def fit_linear(rows: DataFrame, prep: Preparation, models: dict[str, float | None],
                segment: str = "segment", role: str = "role", target: str = TARGET) -> list[LinearFit]:
     """Least-squares (alpha None, minimum-norm weights) and ridge fits per segment.
 
     The baseline model name 'mean_baseline' fits only the training mean.
     """
-    xs = prep.design_exprs(scaled=True)
-    train = prep.attach(rows.where(F.col(role) == "train"), segment)
-    stats = train.groupBy(segment).agg(*_gram_aggregates(xs, F.col(target))).collect()
-    p = len(xs)
+    p = len(prep.design_names)
     fits = []
-    for row in stats:
+    for row in gram_rows(rows, prep, segment, role, target):
         for name, alpha in models.items():
             if name == "mean_baseline":
                 fits.append(LinearFit(row[segment], name, float(row["sy"]) / row["n"], np.zeros(p)))
             else:
-                b, w = _solve(row, p, alpha)
+                b, w = solve_linear(row, p, alpha)
                 fits.append(LinearFit(row[segment], name, b, w))
     return fits
 

@@ -299,12 +299,16 @@ def bootstrap_intervals(spark: SparkSession, base_dir: str, resamples: int = 500
 
 
 def ridge_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
-    a = Analysis(spark, base_dir)
+    return coefficient_table(Analysis(spark, base_dir))
+
+
+def coefficient_table(a: Analysis) -> DataFrame:
+    """Weights of the global ridge model, ranked by absolute value."""
     prep, fits = a.linear[0], a.linear[1]
     ridge = next(f for f in fits if f.model == "ridge" and f.segment == GLOBAL)
     kept = set(f"num__{c}" for c in _kept_numeric(prep)) | {n for n in prep.design_names if n.startswith("cat__")}
     rows = [(n, float(w)) for n, w in zip(prep.design_names, ridge.weights) if n in kept]
-    df = spark.createDataFrame(rows, "name string, coefficient double")
+    df = a.spark.createDataFrame(rows, "name string, coefficient double")
     df = df.withColumn("abs_coefficient", F.abs("coefficient"))
     return df.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("abs_coefficient"), "name")).cast("int"))
 
@@ -329,7 +333,10 @@ def _complete_segments(rows: DataFrame) -> DataFrame:
 
 def specialized_vs_global(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment-fitted ridge against the global ridge on each segment's test rows."""
-    a = Analysis(spark, base_dir)
+    return segment_comparison(Analysis(spark, base_dir))
+
+
+def segment_comparison(a: Analysis) -> DataFrame:
     seg_rows = _segment_rows(a.split_rows)
     seg_rows = seg_rows.join(F.broadcast(_complete_segments(seg_rows)), "segment", "left_semi")
     _, _, seg_scored = modeling.linear_suite(seg_rows, {"ridge": modeling.RIDGE_ALPHA})
@@ -357,7 +364,10 @@ FOLD_SEASONS = ["21/22", "22/23", "23/24"]
 
 def rolling_season_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expanding-window folds: each later season tested on a model of all earlier seasons."""
-    cohort = Analysis(spark, base_dir).cohort
+    return season_folds(Analysis(spark, base_dir).cohort)
+
+
+def season_folds(cohort: DataFrame) -> DataFrame:
     folds = []
     for k in range(1, len(FOLD_SEASONS)):
         test_season, train_seasons = FOLD_SEASONS[k], FOLD_SEASONS[:k]
@@ -385,12 +395,15 @@ VARIANTS = ["base", "no_contract_transfer_features", "in_window_labels_only", "m
 
 def sensitivity_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test errors of the linear models on four cohort variants, fitted in one grouped pass."""
-    b = Build(spark, base_dir)
+    return cohort_variants(Build(spark, base_dir).analytics)
+
+
+def cohort_variants(analytics: DataFrame) -> DataFrame:
     flags = [
         (F.coalesce(F.col("market_value_in_window"), F.lit(0)) == 1).alias("_inw"),
         (F.coalesce(F.col("minutes"), F.lit(0.0)) >= 900).alias("_m900"),
     ]
-    wide = materialize(modeling.modeling_cohort(b.analytics, extra=flags), "sensitivity-cohort")
+    wide = materialize(modeling.modeling_cohort(analytics, extra=flags), "sensitivity-cohort")
     rows = modeling.assign_split(wide)
     variant = F.explode(F.array(
         F.lit("base"), F.lit("no_contract_transfer_features"),

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import boosting, evaluation, profiling, quality, resolution
 from ..session import materialize, scratch_path
-from .analysis_jobs import Analysis
+from .analysis_jobs import Analysis, coefficient_table, cohort_variants, season_folds, segment_comparison
 from .build import Build
-from .model_jobs import segment_predictions
+from .model_jobs import boosted_verdicts, segment_predictions, shuffle_importance
 
 SUMMARY_SCHEMA = "stage string, table string, path string, rows long, status string"
 WRITTEN = "written"
@@ -77,17 +77,10 @@ def read_analytics(spark: SparkSession, path: str, columns: list[str]) -> DataFr
     return spark.read.parquet(path).select(*columns)
 
 
-def evaluation_tables(a: Analysis, rounds: int) -> dict[str, DataFrame]:
-    """Every diagnostic table of one analysis, from one shared cohort and one
-    predictions table."""
+def profile_tables(a: Analysis) -> dict[str, DataFrame]:
+    """Profiles of the analytics table, the modelling dataset and the reports of the linear models."""
     analytics = a.analytics
-    matrix = profiling.correlation_matrix(analytics)
-    seg_preds, _ = segment_predictions(a, rounds, with_global=True)
-    # One written predictions table feeds every error report below.
-    all_preds = materialize(a.predictions.unionByName(a.boosted_predictions).unionByName(seg_preds), "predictions")
-    metrics = evaluation.regression_metrics(all_preds)
-    board = evaluation.leaderboard(metrics)
-    best = evaluation.best_model_rows(all_preds.where("scope = 'global'"), board)
+    matrix = materialize(profiling.correlation_matrix(analytics), "correlations")
     return {
         "missingness_profile": profiling.missingness(analytics),
         "category_counts": profiling.category_counts(analytics),
@@ -97,18 +90,38 @@ def evaluation_tables(a: Analysis, rounds: int) -> dict[str, DataFrame]:
         "dataset_overview": profiling.dataset_overview(analytics),
         "target_histogram": profiling.histogram(analytics),
         "group_box_stats": profiling.group_box_stats(analytics),
+        "modeling_dataset": a.cohort,
+        "ridge_coefficients": coefficient_table(a),
+        "specialized_vs_global": segment_comparison(a),
+        "rolling_season_backtest": season_folds(a.cohort),
+        "sensitivity_analysis": cohort_variants(analytics),
+    }
+
+
+def model_tables(a: Analysis, rounds: int) -> dict[str, DataFrame]:
+    """Reports of all models, global and per segment, from one written predictions table."""
+    seg_preds, _ = segment_predictions(a, rounds, with_global=True)
+    all_preds = materialize(a.predictions.unionByName(a.boosted_predictions).unionByName(seg_preds), "predictions")
+    of_global = all_preds.where("scope = 'global'")
+    metrics = evaluation.regression_metrics(all_preds)
+    board = evaluation.leaderboard(metrics)
+    best = evaluation.best_model_rows(of_global, board)
+    return {
         "predictions": all_preds,
         "regression_metrics": metrics,
         "model_leaderboard": board,
         "error_by_group": evaluation.error_by_group(best),
         "percentage_errors": evaluation.percentage_errors(best),
         "bootstrap_intervals": evaluation.bootstrap_intervals(best),
+        "specialization_verdicts": boosted_verdicts(
+            all_preds.where("scope <> 'global'"), of_global.where("model = 'gradient_boosting'")),
+        "permutation_importance": shuffle_importance(a),
     }
 
 
 def run_analysis(spark: SparkSession, base_dir: str, out_dir: str, analytics: DataFrame | None = None,
                  rounds: int = boosting.ROUNDS) -> list[tuple]:
-    """Write every diagnostic table below ``out_dir``.
+    """Write every diagnostic table below ``out_dir``, those that need no boosted model first.
 
     Without a written analytics table the built one is written once first, so
     the profiles and the cohort all scan the same stored copy.
@@ -117,9 +130,10 @@ def run_analysis(spark: SparkSession, base_dir: str, out_dir: str, analytics: Da
         analytics = materialize(Build(spark, base_dir).analytics, "season-analytics")
     a = Analysis(spark, base_dir, rounds=rounds, analytics=analytics)
     written = []
-    for name, df in evaluation_tables(a, rounds).items():
-        path = os.path.join(out_dir, name)
-        written.append(("analysis", name, path, _write(df, path), WRITTEN))
+    for tables in (lambda: profile_tables(a), lambda: model_tables(a, rounds)):
+        for name, df in tables().items():
+            path = os.path.join(out_dir, name)
+            written.append(("analysis", name, path, _write(df, path), WRITTEN))
     return written
 
 
