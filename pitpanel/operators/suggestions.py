@@ -13,13 +13,14 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions.text import RUN_PATTERN, match_key, trim_ws
 
 MAX_EDITS = 2
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def without_marks(names: pd.Series) -> pd.Series:
     """Lower case, canonically decomposed, combining marks removed."""
     def plain(name):
