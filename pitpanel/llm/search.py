@@ -5,11 +5,14 @@ scores alike and the shards' best matches merge exactly.  A shard keeps, for eac
 each range of ``RANGE`` documents, the highest weight a document there gives the term.  The sum of
 those over a query's terms bounds every score in the range: the most promising ranges are scored
 first, then only those whose bound reaches the k-th best score so far.  This is the test of
-block-max WAND, made for whole ranges at once instead of one posting at a time.
+block-max WAND, made for whole ranges at once instead of one posting at a time.  Terms that many
+documents have prune nothing, so a matrix product adds them up first, and the bounds build on that.
+A shard is indexed in parts, and the k-th best score of one part prunes the next.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +25,9 @@ from pitpanel.llm.frames import release_shuffles, written
 from pitpanel.llm.words import by_bytes, hashed_texts
 
 K1, B = 1.2, 0.75
-RANGE, FIRST_RANGES = 64, 8
+RANGE, FIRST_RANGES, FREQUENT = 64, 8, 16
+INDEX_DOCS, QUERIES_AT_ONCE = 4096, 64
+ROUNDING = 1e-4  # more than single precision can be off
 SLICE_BYTES, MOST_TERMS = 4 << 20, 1_000_000
 
 
@@ -64,24 +69,34 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([part.column("id"), pa.array([t.tobytes() for t, _ in found], pa.binary()), pa.array([c.astype(np.int32).tobytes() for _, c in found], pa.binary())], names=["id", "terms", "counts"])
 
 
-class Shard:
-    """Inverted index of some documents over the terms in ``wanted`` (sorted)."""
+class Index:
+    """Inverted index of some documents, by ascending id, over the terms in ``wanted`` (sorted).
+
+    Terms that one document in ``FREQUENT`` has are kept as rows of a matrix, all others as postings with
+    the highest weight of each range.
+    """
 
     def __init__(self, ids: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], wanted: np.ndarray, mean_words: float):
-        order = np.argsort(ids, kind="stable")
-        self.ids = ids[order]
-        terms, counts = [terms[k] for k in order], [counts[k] for k in order]
+        self.ids, self.ranges = ids, -(-len(ids) // RANGE)
         lengths = np.array([c.sum() for c in counts], float)
         doc = np.repeat(np.arange(len(ids), dtype=np.int32), [len(t) for t in terms])
         terms, counts = np.concatenate(terms), np.concatenate(counts)
         place = np.minimum(np.searchsorted(wanted, terms), len(wanted) - 1).astype(np.int32)
         known = wanted[place] == terms
-        del terms
         place, doc, counts = place[known], doc[known], counts[known]
+        weight = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[doc] / mean_words))
+        self.own_place, self.own_weight, self.own_first = place, weight, np.searchsorted(doc, np.arange(len(ids) + 1))
+        self.asked = np.zeros(len(wanted))
+
+        frequent = np.bincount(place, minlength=len(wanted)) * FREQUENT >= len(ids)
+        self.row = np.where(frequent, np.cumsum(frequent) - 1, -1)
+        self.matrix = np.zeros((frequent.sum(), self.ranges * RANGE), np.float32)
+        often = frequent[place]
+        self.matrix[self.row[place[often]], doc[often]] = weight[often]
+
+        place, doc, weight = place[~often], doc[~often], weight[~often]
         order = np.argsort(place, kind="stable")
-        place, self.doc, counts = place[order], doc[order], counts[order]
-        self.weight = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.doc] / mean_words))
-        self.ranges = -(-len(ids) // RANGE)
+        place, self.doc, self.weight = place[order], doc[order].astype(np.int64), weight[order]
         key = place.astype(np.int64) * self.ranges + self.doc // RANGE
         self.starts = np.flatnonzero(np.diff(key, prepend=-1))
         self.sizes = np.diff(self.starts, append=len(key))
@@ -89,28 +104,47 @@ class Shard:
         self.highest = np.maximum.reduceat(self.weight, self.starts) if len(key) else self.weight
         self.first = np.searchsorted(place[self.starts], np.arange(len(wanted) + 1))
 
-    def best(self, places: np.ndarray, weights: np.ndarray, k: int, but: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the ``k`` best documents but one, ties by id."""
-        entries = _ranges(self.first[places], self.first[places + 1] - self.first[places])
-        weight = np.repeat(weights, self.first[places + 1] - self.first[places])
-        bound = np.bincount(self.range[entries], weight * self.highest[entries], self.ranges)
-        scores = np.zeros(len(self.ids))
+    def frequent_scores(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the frequent terms add to the score of each document, a row for each query."""
+        weights = np.zeros((len(queries), len(self.matrix)), np.float32)
+        for k, (places, weight) in enumerate(queries):
+            row = self.row[places]
+            weights[k, row[row >= 0]] = weight[row >= 0]
+        return weights @ self.matrix
+
+    def better(self, places: np.ndarray, weights: np.ndarray, scores: np.ndarray, k: int, but: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and exact scores of all documents but one that may be among the ``k`` best and reach ``least``.
+
+        ``scores`` holds what the frequent terms add, and is used up.
+        """
+        scores[np.searchsorted(self.ids, but):np.searchsorted(self.ids, but, "right")] = -np.inf
+        sizes = self.first[places + 1] - self.first[places]
+        entries, weight = _ranges(self.first[places], sizes), np.repeat(weights, sizes)
+        bound = scores.reshape(-1, RANGE).max(1) + np.bincount(self.range[entries], weight * self.highest[entries], self.ranges)
 
         def score(chosen: np.ndarray) -> float:
             own = chosen[self.range[entries]]
             e = entries[own]
             postings = _ranges(self.starts[e], self.sizes[e])
             scores[:] += np.bincount(self.doc[postings], np.repeat(weight[own], self.sizes[e]) * self.weight[postings], len(scores))
-            scores[self.ids == but] = 0
-            return np.partition(scores, -k)[-k] if len(scores) >= k else 0.0
+            return max(least, np.partition(scores, -k)[-k] * (1 - ROUNDING)) if len(scores) >= k else least
 
-        chosen = np.zeros(self.ranges, bool)
-        chosen[np.argsort(-bound)[:FIRST_RANGES]] = True
-        least = score(chosen)
-        least = score(~chosen & (bound >= least * (1 - 1e-9)) & (bound > 0))
+        done = np.zeros(self.ranges, bool)
+        if not least:
+            done[np.argsort(-bound)[:FIRST_RANGES]] = True
+            least = score(done)
+        least = score(~done & (bound >= least))
         found = np.flatnonzero((scores >= least) & (scores > 0))
-        found = found[np.lexsort((self.ids[found], -scores[found]))][:k]
-        return self.ids[found], scores[found]
+        return self.ids[found], self._exact(found, places, weights)
+
+    def _exact(self, docs: np.ndarray, places: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Scores in double precision, summed in the order of terms, so that equal documents have equal ones."""
+        sizes = self.own_first[docs + 1] - self.own_first[docs]
+        postings = _ranges(self.own_first[docs], sizes)
+        self.asked[places] = weights
+        scores = np.bincount(np.repeat(np.arange(len(docs)), sizes), self.asked[self.own_place[postings]] * self.own_weight[postings], len(docs))
+        self.asked[places] = 0
+        return scores
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -119,26 +153,52 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _arrays(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in table.column(column).to_pylist()]
+
+
+def _few_copies(docs: pa.Table, most: int) -> pa.Table:
+    """Documents by id, without those that equal ``most`` others of smaller ids."""
+    docs = docs.sort_by("id")
+    seen, kept = Counter(), []
+    for text in zip(docs.column("terms").to_pylist(), docs.column("counts").to_pylist()):
+        seen[text] += 1
+        kept.append(seen[text] <= most)
+    return docs.filter(pa.array(kept, pa.bool_()))
+
+
 def _search(k: int, mean_words: float):
     def search(docs: pa.Table, queries: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
-        if docs.num_rows and queries.num_rows:
-            arrays = lambda table, column, kind: [np.frombuffer(x, kind) for x in table.column(column).to_pylist()]
+        numbers = queries.column("query").to_pylist()
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(numbers)
+        if docs.num_rows and numbers:
             lists = [queries.column(c).combine_chunks() for c in ("terms", "weights")]
             cuts = np.cumsum(pc.list_value_length(lists[0]).to_numpy())[:-1]
-            terms, weights = (np.split(x.flatten().to_numpy(), cuts) for x in lists)
-            terms = [t.view(np.uint64) for t in terms]
-            wanted = np.sort(np.concatenate(terms))
-            wanted = wanted[np.diff(wanted, prepend=~wanted[:1]) != 0]
-            shard = Shard(docs.column("id").to_numpy(), arrays(docs, "terms", np.uint64), arrays(docs, "counts", np.int32), wanted, mean_words)
-            for query, own, weight in zip(queries.column("query").to_pylist(), terms, weights):
-                ids, scores = shard.best(np.searchsorted(wanted, own), weight, k, query)
-                found.append((np.full(len(ids), query), ids, scores))
-        return pa.table([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query", "match", "score"])
+            terms, weights = (x.flatten().to_numpy() for x in lists)
+            wanted, places = np.unique(terms.view(np.uint64), return_inverse=True)
+            asked = []
+            for place, weight in zip(np.split(places, cuts), np.split(weights, cuts)):
+                order = np.argsort(place)
+                asked.append((place[order], weight[order]))
+            docs = _few_copies(docs, k + 1)
+            for at in range(0, docs.num_rows, INDEX_DOCS):
+                part = docs.slice(at, INDEX_DOCS)
+                index = Index(part.column("id").to_numpy(), _arrays(part, "terms", np.uint64), _arrays(part, "counts", np.int32), wanted, mean_words)
+                for q, (place, weight) in enumerate(asked):
+                    if q % QUERIES_AT_ONCE == 0:
+                        scores = index.frequent_scores(asked[q:q + QUERIES_AT_ONCE])
+                    ids, found = best[q]
+                    least = found[-1] * (1 - ROUNDING) if len(found) == k else 0.0
+                    more = index.better(place, weight, scores[q % QUERIES_AT_ONCE], k, numbers[q], least)
+                    ids, found = np.concatenate([ids, more[0]]), np.concatenate([found, more[1]])
+                    order = np.lexsort((ids, -found))[:k]
+                    best[q] = ids[order], found[order]
+        ids, found = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0)), *best))
+        return pa.table([pa.array(np.repeat(np.array(numbers, np.int64), [len(i) for i, _ in best])), pa.array(ids), pa.array(found)], names=["query", "match", "score"])
     return search
 
 
-def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10, shard_docs: int = 5000, block_queries: int = 4000,
+def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10, shard_docs: int = 20_000, block_queries: int = 4000,
                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The ``k`` documents that match each query best by BM25: (query_id, rank, doc_id, score).
 
