@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -187,6 +188,26 @@ def test_top_matches_equal_full_scoring(spark):
     assert not [r for r in got if r.query_id == 300]
 
 
+def test_search_carries_the_best_scores_from_part_to_part(monkeypatch):
+    """Many equal documents, spread over small index parts, against scores of every document."""
+    monkeypatch.setattr(search, "INDEX_DOCS", 128)
+    texts = [words(150, 1, 400) if k % 3 == 0 else words(5 + k % 90, k, 400) for k in range(1500)]
+    found = search.document_terms(pa.array([" ".join(t) for t in texts]))
+    ids = np.random.default_rng(1).permutation(1500)
+    docs = pa.table({"id": ids, "terms": pa.array([t.tobytes() for t, _ in found], pa.binary()), "counts": pa.array([c.astype(np.int32).tobytes() for _, c in found], pa.binary())})
+    rarity = {t: 0.1 + int(t) % 97 / 10 for t in np.unique(np.concatenate([t for t, _ in found]))}
+    asked = range(0, 1500, 50)
+    queries = pa.table({"query": ids[asked], "terms": pa.array([found[q][0].view(np.int64) for q in asked], pa.list_(pa.int64())),
+                        "weights": pa.array([[c * rarity[t] for t, c in zip(*found[q])] for q in asked], pa.list_(pa.float64()))})
+    got = search._search(7, 60.0)(docs, queries).to_pandas()
+    for q in asked:
+        weights = {t: c * rarity[t] for t, c in zip(*found[q])}
+        scores = [sum(weights.get(t, 0) * c * 2.2 / (c + 1.2 * (0.25 + 0.75 * n.sum() / 60)) for t, c in zip(terms, n)) for terms, n in found]
+        want = sorted((-round(s, 9), i) for s, i in zip(scores, ids.tolist()) if i != ids[q] and s > 0)[:7]
+        own = got[got["query"] == ids[q]]
+        assert sorted(zip(-own["score"].round(9), own["match"])) == [(pytest.approx(s), i) for s, i in want]
+
+
 def test_components_and_blocks(spark):
     edges = [(k, k + 1) for k in range(0, 40)] + [(100, 90), (95, 100), (7, 7), (200, 200)]
     got = dict(graph.components(spark.createDataFrame(edges, "a long, b long")).collect())
