@@ -61,7 +61,7 @@ def clustered_effects(cohort: DataFrame, cluster: str, terms: list[str] = CONTRA
     part = -F.col("shift")
     for i, x in enumerate(xs):
         part = part + F.col("slopes")[i] * x
-    scored = prep.attach(residuals).join(F.broadcast(own), "segment").select(
+    scored = prep.attach(residuals).join(own, "segment").select(
         "segment", "term", cluster, TARGET, "residual", (part / F.col("own") / F.get(scales, "at")).alias("lever"))
     per_player = scored.groupBy("segment", "term", cluster).agg(
         F.sum(F.col("lever") * F.col(TARGET)).alias("slope"), F.sum(F.col("lever") * F.col("residual")).alias("score"))

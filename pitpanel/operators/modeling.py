@@ -140,8 +140,8 @@ class Preparation:
         return exprs
 
     def attach(self, rows: DataFrame, segment: str = "segment") -> DataFrame:
-        """Join the fitted statistics (one row per segment, broadcast) to the rows."""
-        return rows.join(F.broadcast(self.params), segment)
+        """Join the fitted statistics (one row per segment) to the rows."""
+        return rows.join(self.params, segment)
 
 
 def fit_preparation(rows: DataFrame, numeric: list[str] = NUMERIC_INPUTS,
@@ -161,7 +161,7 @@ def fit_preparation(rows: DataFrame, numeric: list[str] = NUMERIC_INPUTS,
         for c in cols:
             i = numeric.index(c)
             med = med.withColumn(f"_med_{i}", F.when(F.col(segment) != F.lit(seg), F.col(f"_med_{i}")))
-    filled = train.join(F.broadcast(med), segment)
+    filled = train.join(med, segment)
     moments = filled.groupBy(segment).agg(
         *[F.avg(F.coalesce(F.col(c).cast("double"), F.col(f"_med_{i}"))).alias(f"_mean_{i}")
           for i, c in enumerate(numeric)],
@@ -276,7 +276,7 @@ def score_linear(rows: DataFrame, prep: Preparation, fits: DataFrame, segment: s
     prediction is a plain arithmetic expression, evaluated in generated code.
     """
     xs = prep.design_exprs(scaled=True)
-    withp = prep.attach(rows, segment).join(F.broadcast(fits), segment)
+    withp = prep.attach(rows, segment).join(fits, segment)
     pred = F.col("intercept")
     for i, x in enumerate(xs):
         pred = pred + F.col("weights")[i] * x

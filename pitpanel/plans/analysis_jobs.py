@@ -338,7 +338,7 @@ def specialized_vs_global(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_comparison(a: Analysis) -> DataFrame:
     seg_rows = _segment_rows(a.split_rows)
-    seg_rows = seg_rows.join(F.broadcast(_complete_segments(seg_rows)), "segment", "left_semi")
+    seg_rows = seg_rows.join(_complete_segments(seg_rows), "segment", "left_semi")
     _, _, seg_scored = modeling.linear_suite(seg_rows, {"ridge": modeling.RIDGE_ALPHA})
     seg_test = seg_scored.where(F.col("role") == "test").select(
         "segment_type", "segment_value", "row_id", (F.col(TARGET) - F.col("pred_log_market_value_eur")).alias("r_s"))
@@ -411,7 +411,7 @@ def cohort_variants(analytics: DataFrame) -> DataFrame:
         F.when(F.col("_m900"), F.lit("min_900_minutes")),
     ))
     rows = rows.select("*", variant.alias("segment")).where(F.col("segment").isNotNull()).withColumn("role", F.col("split"))
-    rows = rows.join(F.broadcast(_complete_segments(rows)), "segment", "left_semi")
+    rows = rows.join(_complete_segments(rows), "segment", "left_semi")
     disabled = {"no_contract_transfer_features": modeling.CONTRACT_TRANSFER_FEATURES}
     _, _, scored = modeling.linear_suite(rows, disabled=disabled)
     test = scored.where(F.col("role") == "test").withColumn("residual_log", F.col(TARGET) - F.col("pred_log_market_value_eur"))
