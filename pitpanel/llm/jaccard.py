@@ -13,7 +13,7 @@ few members, so their smallest hashes (a prefix of each set) must largely agree:
   by combinations: the shingles are dealt into more parts than two similar sets
   can have differences, so some part holds the same combination in both.
 * Candidates are compared on their whole sets, inside their group of candidates
-  and in blocks, and only until the group is known to be connected.
+  and in blocks.  Every link counts, as often as its sets have equals.
 
 The bounds hold for every pair, so no link is lost, whatever the group sizes.
 """
@@ -35,6 +35,7 @@ from pitpanel.llm.graph import components, in_blocks
 from pitpanel.llm.words import by_bytes, hashed_texts, mixed, sequences
 
 SLICE_BYTES = 4 << 20
+_BIT_BYTES = 32 << 20
 _CLASS = 1.3  # sizes of similar sets lie in one class or in neighbouring ones, as 1 / 0.8 < 1.3
 _POSTINGS = "bucket int, kind int, tokens binary, docs binary, sizes binary, counts binary"
 
@@ -135,8 +136,9 @@ def _meet(rare: int, percent: int):
             i = np.flatnonzero(run[k:] == run[:-k])
             if not len(i):
                 break
-            a, b = np.where(docs[i] < docs[i + k], (i, i + k), (i + k, i))
-            close = (100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])) & (docs[a] != docs[b])
+            # Texts that share an id are a pair too, ordered by size.
+            a, b = np.where((docs[i] < docs[i + k]) | (docs[i] == docs[i + k]) & (sizes[i] < sizes[i + k]), (i, i + k), (i + k, i))
+            close = 100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])
             pairs.append(np.stack([docs[a], docs[b], sizes[a], sizes[b]], axis=1)[close])
         pairs = np.concatenate(pairs)
         pairs = pairs[np.lexsort(pairs.T)]
@@ -176,56 +178,85 @@ def _combine(percent: int):
     return combine
 
 
-def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
-    both = np.sort(np.concatenate([x, y]))
-    shared = int(np.count_nonzero(both[1:] == both[:-1]))
-    return 100 * shared >= percent * (len(both) - shared)
+def shared_members(sets: list[np.ndarray], pairs: np.ndarray) -> np.ndarray:
+    """How many members the two sets of each pair have in common; ``pairs`` are sorted by their first set.
 
-
-def linked_sets(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
-    """Smallest index that each set is connected with, by similar pairs of a left and a right set.
+    Members are numbered by the first set that holds them and kept as bits, so those of one set fill few words.
+    """
+    shared = np.zeros(len(pairs), np.int64)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, firsts, member, held = np.unique(np.concatenate(sets), return_index=True, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(held > 1)
+    number = np.full(len(held), -1)
+    number[several[np.argsort(firsts[several])]] = np.arange(len(several))
+    member = number[member]
+    owner, member = owner[member >= 0], member[member >= 0]
+    order = np.argsort(member, kind="stable")
+    owner, member = owner[order], member[order]
+    cuts = np.flatnonzero(np.diff(pairs[:, 0], prepend=-1))
+    runs = list(zip(pairs[cuts, 0].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(pairs)]))
+    width = max(64, _BIT_BYTES // len(sets) // 64 * 64)
+    for at in range(0, len(several), width):
+        here = slice(*np.searchsorted(member, [at, at + width]))
+        held = np.zeros((len(sets), min(width, -(-(len(several) - at) // 64) * 64)), bool)
+        held[owner[here], member[here] - at] = True
+        bits = np.packbits(held, axis=1).view(np.uint64)
+        for i, a, b in runs:
+            filled = np.flatnonzero(bits[i])
+            if len(filled):
+                shared[a:b] += np.bitwise_count(bits[pairs[a:b, 1, None], filled] & bits[i, filled]).sum(axis=1, dtype=np.int64)
+    return shared
+
+
+def linked_sets(sets: list[np.ndarray], copies: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Smallest index that each set is connected with, by similar pairs of a left and a right set, and
+    its number of links, each counted as often as the other set has ``copies``.
 
     The parity of a set's hashes in 1,024 slots bounds from below how many members two sets do not
-    share, which rules out most pairs at once; the rest are compared, unless connected already.
+    share, which rules out most pairs at once; all others are compared.
     """
     sizes = np.array([len(x) for x in sets])
     slots = np.stack([np.packbits((np.bincount((x & np.uint64(1023)).astype(np.int64), minlength=1024) & 1).astype(np.uint8)) for x in sets]).view(np.uint64)
-    group = np.arange(len(sets))
     rights = np.flatnonzero(right)
-    open_pairs = [np.zeros((0, 2), np.int64)]
+    near_pairs = [np.zeros((0, 2), np.int64)]
     for at in np.array_split(np.flatnonzero(left), max(1, int(left.sum()) // 32)):
         apart = np.bitwise_count(slots[at][:, None] ^ slots[rights][None]).sum(axis=2, dtype=np.int64)
         near = (100 + percent) * apart <= (100 - percent) * (sizes[at][:, None] + sizes[rights][None])
         i, j = np.nonzero(near & (at[:, None] != rights[None]))
-        open_pairs.append(np.stack([at[i], rights[j]], axis=1))
-    pairs = np.concatenate(open_pairs)
+        near_pairs.append(np.stack([at[i], rights[j]], axis=1))
+    pairs = np.concatenate(near_pairs)
     pairs = pairs[(pairs[:, 0] < pairs[:, 1]) | ~(left & right)[pairs].all(axis=1)]
-    while len(pairs):
-        _, firsts = np.unique(pairs[:, 0], return_index=True)
-        for i, j in pairs[firsts].tolist():
-            if group[i] != group[j] and _similar(sets[i], sets[j], percent):
-                a, b = sorted((group[i], group[j]))
-                group[group == b] = a
-        pairs = np.delete(pairs, firsts, axis=0)
-        pairs = pairs[group[pairs[:, 0]] != group[pairs[:, 1]]]
-    return group
+    shared = shared_members(sets, pairs)
+    a, b = pairs[100 * shared >= percent * (sizes[pairs].sum(axis=1) - shared)].T
+    links = np.bincount(a, copies[b], len(sets)) + np.bincount(b, copies[a], len(sets))
+    group, before = np.arange(len(sets)), None
+    while not np.array_equal(before, group):
+        before = group.copy()
+        np.minimum.at(group, a, group[b])
+        np.minimum.at(group, b, group[a])
+        group = group[group]
+    return group, links.astype(np.int64)
 
 
 def _verify(percent: int):
     def verify(table: pa.Table) -> pa.Table:
-        docs, block = (table.column(c).to_numpy() for c in ("doc", "block"))
+        # A text that occurs twice under one id is here twice.
+        keys = table.column("set_key").to_pylist()
+        table = table.take(pa.array(list({key: k for k, key in enumerate(keys)}.values())))
+        docs, block, copies = (table.column(c).to_numpy() for c in ("doc", "block", "copies"))
         sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
-        group = linked_sets(sets, block == table.column("left")[0].as_py(), block == table.column("right")[0].as_py(), percent)
-        joined = group != np.arange(len(group))
-        return pa.table({"a": docs[joined], "b": docs[group[joined]]})
+        group, links = linked_sets(sets, copies, block == table.column("left")[0].as_py(), block == table.column("right")[0].as_py(), percent)
+        found = links > 0
+        return pa.table({"a": docs[found], "b": docs[group[found]], "set_key": table.column("set_key").filter(pa.array(found)), "n": links[found]})
     return verify
 
 
 def _whole_sets(length: int):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in by_bytes(batches, "text", SLICE_BYTES):
-            sets = pa.array([x.tobytes() for x in shingle_sets(part.column("text"), length)], pa.binary())
-            yield pa.record_batch([part.column("doc"), part.column("combine"), sets], names=["doc", "combine", "shingles"])
+            sets = [x.tobytes() for x in shingle_sets(part.column("text"), length)]
+            yield pa.record_batch([part.column("doc"), part.column("combine"), pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()), pa.array(sets, pa.binary())],
+                                  names=["doc", "combine", "set_key", "shingles"])
     return whole
 
 
@@ -236,12 +267,13 @@ def _spare(size: Column, percent: int) -> Column:
 
 def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, rare: int = 20, block_rows: int = 1000,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: (id, n_shingles, component_id), for links of ``percent`` similarity or more.
+    """One row per document: (id, n_shingles, component_id, n_links), for links of ``percent`` similarity or more.
 
     Two documents link when ``100 * shared shingles >= percent * all shingles`` of both; ``percent`` is
-    at least 77.  ``component_id`` is the smallest id reachable by links.  Documents without words link
-    with nothing.  Rows that repeat an id count as one document with several texts; a row without an id
-    takes the component of its equals, else null.  Other columns are ignored.
+    at least 77.  ``component_id`` is the smallest id reachable by links, ``n_links`` counts the other rows
+    with an id that are linked directly.  Documents without words link with nothing.  Rows that repeat an id
+    share a component, as one document with several texts, but have their own links; a row without an id
+    takes component and links of its equals, else null.  Other columns are ignored.
     """
     if not 77 <= percent <= 100:
         raise ValueError("percent must lie between 77 and 100")
@@ -249,7 +281,7 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, rare:
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
     sets = written(texts.mapInArrow(_sets(length, percent), "doc long, n_shingles long, set_key binary, prefix binary"), "sets")
-    equal = written(sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc").alias("same")), "equal")
+    equal = written(sets.where("set_key is not null").groupBy("set_key").agg(F.min("doc").alias("same"), F.count("doc").alias("copies")), "equal")
 
     single = sets.where("prefix is not null").join(equal.select("set_key", F.col("same").alias("doc")), ["set_key", "doc"], "left_semi")
     met = written(single.select("doc", "n_shingles", "prefix").mapInArrow(_post(buckets, rare), _POSTINGS).groupBy("bucket")
@@ -263,16 +295,18 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80, rare:
     many = many.where(F.col("n") > F.floor(_spare(F.floor(F.col("size_a") * percent / 100), percent) / 2))
     wanted = many.select("a", F.lit(True).alias("combine")).union(pairs.select("a", F.lit(False))).union(pairs.select("b", F.lit(False)))
     wanted = wanted.groupBy(F.col("a").alias("doc")).agg(F.max("combine").alias("combine"))
-    whole = written(texts.join(wanted, "doc").mapInArrow(_whole_sets(length), "doc long, combine boolean, shingles binary"), "whole")
+    whole = written(texts.join(wanted, "doc").mapInArrow(_whole_sets(length), "doc long, combine boolean, set_key binary, shingles binary"), "whole")
 
     combined = written(whole.where("combine").mapInArrow(_combine(percent), "combination long, doc long"), "combinations")
-    stars = combined.groupBy("combination").agg(F.min("doc").alias("b"), F.count("*").alias("n")).where("n > 1")
-    stars = combined.join(stars, "combination").where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
+    stars = combined.groupBy("combination").agg(F.min("doc").alias("b"), F.max("doc").alias("last"), F.count("*").alias("n")).where("n > 1")
+    stars = combined.join(stars, "combination").where("doc <> b or b = last").select(F.col("doc").alias("a"), "b").distinct()
 
-    candidates = in_blocks(components(pairs.union(stars)), ["component"], "node", block_rows).withColumnRenamed("node", "doc")
-    compared = whole.drop("combine").join(candidates, "doc")
-    links = written(compared.groupBy("component", "left", "right").applyInArrow(_verify(percent), "a long, b long"), "similar")
+    candidates = components(pairs.union(stars)).withColumnRenamed("node", "doc").join(equal.withColumnRenamed("same", "doc"), "doc")
+    compared = whole.drop("combine").join(in_blocks(candidates, ["component"], "doc", block_rows), ["doc", "set_key"])
+    links = written(compared.groupBy("component", "left", "right").applyInArrow(_verify(percent), "a long, b long, set_key binary, n long"), "similar")
     release_shuffles(spark)
-    groups = equal.join(components(links).withColumnRenamed("node", "same"), "same", "left").select("set_key", F.coalesce("component", "same").alias("component"))
+    groups = equal.join(links.groupBy("set_key").agg(F.sum("n").alias("n")), "set_key", "left").join(components(links.select("a", "b").where("a <> b")).withColumnRenamed("node", "same"), "same", "left")
+    groups = groups.select("set_key", F.coalesce("component", "same").alias("component"), F.when(F.col("same").isNotNull(), F.coalesce("n", F.lit(0)) + F.col("copies")).alias("n"))
+    own = F.col("doc").isNotNull().cast("long")
     return (sets.select("doc", "n_shingles", "set_key").join(groups, "set_key", "left")
-            .select(F.col("doc").alias(id_column), "n_shingles", F.coalesce("component", "doc").alias("component_id")))
+            .select(F.col("doc").alias(id_column), "n_shingles", F.coalesce("component", "doc").alias("component_id"), F.when(F.col("set_key").isNull(), F.lit(0)).otherwise(F.col("n") - own).cast("long").alias("n_links")))

@@ -54,11 +54,25 @@ def test_similar_documents(docs, rows, rare, block_rows):
     sets = {r[0]: shingles(r[1]) for r in rows}
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     assert len(linked) >= 4
-    want = {(i, len(s), components(sets, linked)[i]) for i, s in sets.items()}
+    want = {(i, len(s), components(sets, linked)[i], sum(i in pair for pair in linked)) for i, s in sets.items()}
+    assert max(n for *_, n in want) >= 2
     assert {tuple(r) for r in jaccard.similar_documents(docs, rare=rare, block_rows=block_rows).collect()} == want
     assert jaccard.similar_documents(docs.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("rare, block_rows", [(20, 1000), (1, 3)])
+def test_similar_documents_count_every_link(spark, rare, block_rows):
+    """Invented near copies: some equal, some under a repeated id or none, and a chain whose ends are not similar."""
+    base = words(60, 1, 900)
+    texts = [" ".join(base[k:k + 40]) for k in range(0, 16, 2) for _ in range(1 + k % 3)]
+    data = [*enumerate(texts), (0, texts[0]), (0, texts[2]), (None, texts[0]), (50, " ".join(words(40, 2, 900))), (50, " ".join(words(40, 2, 900)[1:])), (None, "only here")]
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(max(1, len(t.split()) - 4))} for _, t in data]
+    want = [sum(j != k and data[j][0] is not None and 100 * len(x & y) >= 80 * len(x | y) for j, y in enumerate(sets)) for k, x in enumerate(sets)]
+    want[-1] = None
+    got = jaccard.similar_documents(spark.createDataFrame(data, "doc_id long, text string").repartition(3), rare=rare, block_rows=block_rows).collect()
+    assert sorted(str((r.doc_id, r.n_shingles, r.n_links)) for r in got) == sorted(str((i, len(s), n)) for (i, _), s, n in zip(data, sets, want))
+
+
 def test_part_combinations_meet():
     rng = np.random.default_rng(0)
     for n in [4, 5, 9, 10, 40, 300, 2000]:
