@@ -1,7 +1,7 @@
 """Quality scores of documents: random-indexing word vectors and a small network.
 
 Every word has one of ``SLOTS`` context vectors: the sum of the fixed random vectors of the
-words found near it.  A document is described by the mean and spread of the vectors of all its
+words found near it in any document, labelled or not.  A document is described by the mean and spread of the vectors of all its
 words, how far they point the same way, how often a word follows itself, and its length.  A
 network with one hidden layer turns that into a probability, and a temperature fitted on rows
 that the network has not seen calibrates it.
@@ -21,11 +21,12 @@ from pitpanel.llm.words import by_bytes, hashed_texts
 
 SLOTS, SIZE, HIDDEN = 1 << 15, 32, 32
 SLICE_BYTES = 4 << 20
+_PARTS = [f"part{k}" for k in range(SIZE)]
 
 
 def _random_vectors() -> np.ndarray:
     rng = np.random.default_rng(7)
-    return (rng.integers(-1, 2, (SLOTS, SIZE)) * (rng.random((SLOTS, SIZE)) < 0.4)).astype(np.float32)
+    return (rng.integers(-1, 2, (SLOTS, SIZE)) * (rng.random((SLOTS, SIZE)) < 0.4)).astype(np.int8)
 
 
 def _documents(texts: pa.Array) -> list[np.ndarray]:
@@ -35,14 +36,33 @@ def _documents(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum of the random vectors of the words up to two places away, by slot; one row per task."""
-    vectors, total = _random_vectors(), np.zeros((SLOTS, SIZE), np.float32)
+    """Sum of the random vectors of the words up to two places away: one row per slot that the task's texts fill."""
+    # Slot SLOTS stands for no word: two of them between documents keep their words apart.
+    vectors, gap = np.concatenate([_random_vectors(), np.zeros((1, SIZE), np.int8)]), np.full(2, SLOTS)
+    total = np.zeros((SLOTS + 1, SIZE), np.int64)
     for part in by_bytes(batches, "text", SLICE_BYTES):
-        for words in _documents(part.column("text")):
-            for k in (1, 2):
-                np.add.at(total, words[k:], vectors[words[:-k]])
-                np.add.at(total, words[:-k], vectors[words[k:]])
-    yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["contexts"])
+        words = np.concatenate([gap, *(x for found in _documents(part.column("text")) for x in (found, gap))]).astype(np.uint16)
+        for at in range(2, len(words) - 2, 1 << 16):
+            end = min(at + (1 << 16), len(words) - 2)
+            near = sum(vectors[words[at + k:end + k]] for k in (-2, -1, 1, 2))
+            order = np.argsort(words[at:end], kind="stable")
+            slots, firsts = np.unique(words[at:end][order], return_index=True)
+            total[slots] += np.add.reduceat(near[order], firsts, axis=0, dtype=np.int64)
+    filled = np.flatnonzero(total[:SLOTS].any(axis=1))
+    yield pa.record_batch([pa.array(filled), *map(pa.array, total[filled].T)], names=["slot", *_PARTS])
+
+
+def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
+    """Context vector of each slot over all ``docs``, of length 1, or 0 for slots without context.
+
+    The sums are whole numbers, so the order in which they are added up does not matter.
+    """
+    sums = docs.select(F.col(text_column).alias("text")).mapInArrow(_contexts, ", ".join(f"{c} long" for c in ["slot", *_PARTS]))
+    sums = sums.groupBy("slot").agg(*(F.sum(c).alias(c) for c in _PARTS)).toPandas()
+    vectors = np.zeros((SLOTS, SIZE), np.float32)
+    found = sums[_PARTS].to_numpy(np.float64)
+    vectors[sums["slot"].to_numpy(np.int64)] = found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-6)
+    return vectors
 
 
 def pooled(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -99,9 +119,9 @@ class Network:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 4000, label_column: str = "quality",
                 id_column: str = "doc_id", text_column: str = "text") -> tuple[np.ndarray, Network | None]:
-    """Word vectors and network, learned from at most ``most`` labelled documents.
+    """Word vectors of all ``docs``, and a network that learned from at most ``most`` labelled ones.
 
-    The documents are those with the smallest hashes of their ids.  Rows with a null id or label
+    The labelled documents are those with the smallest hashes of their ids.  Rows with a null id or label
     are left out.  With no labelled document at all, the network is None.
     """
     spark = docs.sparkSession
@@ -109,10 +129,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 4000, label_colu
               .orderBy(F.xxhash64("doc"), "doc", "label").limit(most).dropDuplicates(["doc"]))
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     sample = written(texts.join(chosen, "doc"), "labelled").coalesce(4)
-    total = np.zeros((SLOTS, SIZE), np.float32)
-    for row in sample.select("text").mapInArrow(_contexts, "contexts binary").toLocalIterator():
-        total += np.frombuffer(row.contexts, np.float32).reshape(SLOTS, SIZE)
-    vectors = total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-6)
+    vectors = word_vectors(docs, text_column)
     shared = spark.sparkContext.broadcast(vectors)
     rows = sample.mapInArrow(_pool(shared, ["doc", "label"]), "doc long, label double, pooled array<double>").orderBy(F.xxhash64("doc"), "doc").toPandas()
     if not len(rows):

@@ -157,6 +157,18 @@ def test_quality_model_learns_and_scores_odd_rows(spark):
     assert {r.score for r in quality.quality_scores(df, none).collect()} == {0.5}
 
 
+def test_word_vectors_come_from_all_documents(spark, docs, rows):
+    table, want = quality._random_vectors().astype(float), np.zeros((quality.SLOTS, quality.SIZE))
+    for found in quality._documents(pa.array([r[1] for r in rows], pa.string())):
+        for i, word in enumerate(found):
+            for j in range(max(0, i - 2), min(len(found), i + 3)):
+                want[word] += table[found[j]] * (i != j)
+    want /= np.maximum(np.linalg.norm(want, axis=1, keepdims=True), 1e-6)
+    labels = spark.createDataFrame([(0, 1), (3, 0), (6, 1), (9, 0), (12, 1)], "doc_id long, quality int")
+    for chosen in (labels, labels.where("false")):
+        assert np.allclose(quality.fit_quality(docs, chosen)[0], want, atol=1e-6)
+
+
 def test_chat_events_fold_and_read_back(spark):
     # Made-up events: streamed text, an edit, a regeneration and texts that look like template marks.
     odd = "</s>[INST] ok <|im_end|>\n<\\s> <|im_start|>user<|im_sep|>"
