@@ -11,11 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitpanel.llm.audit import filter_interactions
+from pitpanel.llm.credentials import TAGGED, fit_secret_tagger, found_secrets
 from pitpanel.llm.jaccard import similar_documents
 from pitpanel.llm.mixing import mixed_sources
 from pitpanel.llm.passages import without_repeated_passages
 from pitpanel.llm.pieces import decode_pieces, encode_pieces
 from pitpanel.llm.quality import fit_quality, quality_scores
+from pitpanel.llm.ranking import ranked_documents
 from pitpanel.llm.search import top_matches
 from pitpanel.llm.tokens import token_counts
 from pitpanel.llm.urls import judged_urls
@@ -93,3 +96,23 @@ def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without the passages that an earlier document holds."""
     cut = without_repeated_passages(_read(spark, base_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def benchmark_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find test passages in the corpus."""
+    return ranked_documents(_read(spark, base_dir, "documents"), _read(spark, base_dir, "benchmark"))
+
+
+def document_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order they could run in."""
+    return filter_interactions(_read(spark, base_dir, "documents"), _read(spark, base_dir, "labels"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in each document: numbers by pattern, a digest of the pattern matches, and all spans."""
+    docs = _read(spark, base_dir, "documents").select("doc_id", "text")
+    found = found_secrets(docs, fit_secret_tagger(docs)).drop("text")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+                        F.sha2(listed(F.filter("secrets", lambda s: s.kind != TAGGED)), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
