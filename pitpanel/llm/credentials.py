@@ -2,7 +2,7 @@
 
 The patterns find keyword assignments, access key ids and long hex strings.  What they find in a
 bounded sample of documents also teaches the field to tag tokens as outside, begin or inside of a
-secret, by the token's shape, the words around it and how the whole text looks.  What is around a token is left out
+secret, by the token's shape, the words around it and how the whole text looks.  Words are left out
 of half the training examples, so that the field also finds secrets behind words it has never seen.
 Most tokens are so clearly outside that no neighbour could change that; the Viterbi search for the
 best tags runs over the stretches between them, which gives the same tags as one over the whole text.
@@ -30,10 +30,10 @@ SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 OUTSIDE, BEGIN, INSIDE = range(3)
 WORD_SLOTS = 1 << 14
-# The features of a token: its word and three around it, the byte before it, its length, how letters and digits
-# alternate in it, its letter case, and its file.  The first five may be left out in training.
-_FIRST = np.cumsum([1, *[WORD_SLOTS] * 4, 256, 8, 20, 4, 16])
-_AROUND, _ALTERNATION = 5, 6
+# The features of a token: its word and three around it, its length, how letters and digits alternate in it,
+# its letter case, and its file.  The words may be left out in training.
+_FIRST = np.cumsum([1, *[WORD_SLOTS] * 4, 8, 20, 4, 16])
+_WORDS, _ALTERNATION = 4, 5
 _TOKEN = np.array([b > 127 or chr(b).isalnum() or chr(b) in "+/_.-" for b in range(256)])
 _AS_TOKENS = bytes(b if _TOKEN[b] else 32 for b in range(256))
 _DIGIT, _UPPER, _LOWER = (np.array([b < 128 and f(chr(b)) for b in range(256)]) for f in (str.isdigit, str.isupper, str.islower))
@@ -90,8 +90,7 @@ class Tokens:
             other = np.roll(slots, step)
             other[np.roll(doc, step) != doc] = 0
             near.append(other + _FIRST[len(near)])
-        before = raw[np.maximum(starts - 1, 0)]
-        rest = [column + first for column, first in zip((before, length, 5 * mixed + share, case, files[doc]), _FIRST[4:])]
+        rest = [column + first for column, first in zip((length, 5 * mixed + share, case, files[doc]), _FIRST[4:])]
         features = np.stack([*near, *rest], axis=1).astype(np.int32)
         at = characters[firsts[:-1]][doc]
         return cls(features, characters[starts] - at, characters[ends] - at, bounds)
@@ -108,19 +107,19 @@ class TagField:
         follows = np.einsum("wti,wtj->ij", np.pad(truth, ((0, 0), (1, 0), (0, 0)), constant_values=0), np.pad(truth, ((0, 0), (0, 1), (0, 0)), constant_values=0))
         follows[OUTSIDE] += truth[:, 0].sum(0)
         follows[:, OUTSIDE] += truth[:, -1].sum(0)
-        state = [[0 * w, 0 * w] for w in (self.weights, self.pairs)]
-        for step in range(1, epochs + 1):
+        paces = [0 * self.weights, 0 * self.pairs]
+        for _ in range(epochs):
             seen = features.copy()
-            seen[rng.random(len(seen)) < 0.5, :, :_AROUND] = 0
+            seen[rng.random(len(seen)) < 0.5, :, :_WORDS] = 0
             tag, pair = self._expected(seen, held)
             error = ((truth - tag) * held[:, :, None]).reshape(-1, 3)
             places = seen.reshape(len(error), -1)
             slope = np.stack([np.bincount(places.ravel(), np.repeat(error[:, k], places.shape[1]), len(self.weights)) for k in range(3)], axis=1)
             slope[0] = 0
-            for w, g, (mean, square) in zip((self.weights, self.pairs), (slope / len(seen) - 1e-5 * self.weights, (follows - pair) / len(seen) - 1e-3 * self.pairs), state):
-                mean += 0.1 * (g - mean)
-                square += 0.01 * (g * g - square)
-                w += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            for w, g, pace in zip((self.weights, self.pairs), (slope, follows - pair), paces):
+                pace *= 0.9
+                pace += 0.03 * (g / len(seen) - 1e-4 * w)
+                w += pace
 
     def emissions(self, features: np.ndarray) -> np.ndarray:
         """Score of each tag for each token by its features alone."""
