@@ -12,7 +12,6 @@ A shard is indexed in parts, and the k-th best score of one part prunes the next
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -158,13 +157,17 @@ def _arrays(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
 
 
 def _few_copies(docs: pa.Table, most: int) -> pa.Table:
-    """Documents by id, without those that equal ``most`` others of smaller ids."""
-    docs = docs.sort_by("id")
-    seen, kept = Counter(), []
-    for text in zip(docs.column("terms").to_pylist(), docs.column("counts").to_pylist()):
-        seen[text] += 1
-        kept.append(seen[text] <= most)
-    return docs.filter(pa.array(kept, pa.bool_()))
+    """Documents by id, one for each id, without those that equal ``most`` others of smaller ids."""
+    ids = docs.column("id").to_numpy()
+    texts = np.unique(docs.column("digest").to_numpy(), return_inverse=True)[1]
+    order = np.lexsort((texts, ids))
+    order = order[np.flatnonzero(np.diff(ids[order], prepend=~ids[order[:1]]))]
+    alike = order[np.argsort(texts[order], kind="stable")]
+    firsts = np.flatnonzero(np.diff(texts[alike], prepend=-1))
+    number = np.arange(len(alike)) - np.repeat(firsts, np.diff(firsts, append=len(alike)))
+    kept = np.zeros(len(ids), bool)
+    kept[alike[number < most]] = True
+    return docs.take(pa.array(order[kept[order]]))
 
 
 def _search(k: int, mean_words: float):
@@ -198,13 +201,13 @@ def _search(k: int, mean_words: float):
     return search
 
 
-def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10, shard_docs: int = 20_000, block_queries: int = 4000,
+def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10, shard_docs: int = 8192, block_queries: int = 4000,
                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The ``k`` documents that match each query best by BM25: (query_id, rank, doc_id, score).
 
     ``queries`` has the same columns as ``docs``; whole texts are searched, and a document never matches the
     query of its own id.  Ties go to the smaller id.  Queries without words, and rows without an id, have
-    no matches.  Rows that repeat an id should hold equal texts and count as one document each.
+    no matches.  Of rows that repeat an id, one is searched and found.
     """
     spark = docs.sparkSession
     texts, asked = (t.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")) for t in (docs, queries))
@@ -228,7 +231,8 @@ def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10, shard_docs: in
 
     shards, blocks = -(-n_docs // shard_docs) or 1, -(-weighted.count() // block_queries) or 1
     every = lambda number: F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
-    left = texts.mapInArrow(_terms, schema).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn("block", every(blocks))
+    digest = F.xxhash64("terms", "counts")
+    left = texts.mapInArrow(_terms, schema).withColumn("digest", digest).withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).withColumn("block", every(blocks))
     right = weighted.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int")).withColumn("shard", every(shards))
     found = left.groupBy("shard", "block").cogroup(right.groupBy("shard", "block")).applyInArrow(_search(k, mean_words), "query long, match long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "match"))

@@ -220,7 +220,8 @@ def test_search_carries_the_best_scores_from_part_to_part(monkeypatch):
     texts = [words(150, 1, 400) if k % 3 == 0 else words(5 + k % 90, k, 400) for k in range(1500)]
     found = search.document_terms(pa.array([" ".join(t) for t in texts]))
     ids = np.random.default_rng(1).permutation(1500)
-    docs = pa.table({"id": ids, "terms": pa.array([t.tobytes() for t, _ in found], pa.binary()), "counts": pa.array([c.astype(np.int32).tobytes() for _, c in found], pa.binary())})
+    docs = pa.table({"id": ids, "terms": pa.array([t.tobytes() for t, _ in found], pa.binary()), "counts": pa.array([c.astype(np.int32).tobytes() for _, c in found], pa.binary()),
+                     "digest": [hash(t.tobytes() + c.tobytes()) for t, c in found]})
     rarity = {t: 0.1 + int(t) % 97 / 10 for t in np.unique(np.concatenate([t for t, _ in found]))}
     asked = range(0, 1500, 50)
     queries = pa.table({"query": ids[asked], "terms": pa.array([found[q][0].view(np.int64) for q in asked], pa.list_(pa.int64())),
@@ -234,6 +235,13 @@ def test_search_carries_the_best_scores_from_part_to_part(monkeypatch):
         assert sorted(zip(-own["score"].round(9), own["match"])) == [(pytest.approx(s), i) for s, i in want]
 
 
+def test_search_finds_each_id_once(spark):
+    text = " ".join(words(30, 1))
+    df = spark.createDataFrame([(2, text)] * 12 + [(3, text), (4, text + " more"), (5, "w1 else"), (6, "nothing alike")], "doc_id long, text string").repartition(3)
+    got = search.top_matches(df, df.where("doc_id = 2"), k=10).collect()
+    assert [(r.query_id, r.rank, r.doc_id) for r in sorted(got)] == [(2, 1, 3), (2, 2, 4), (2, 3, 5)]
+
+
 def test_components_and_blocks(spark):
     edges = [(k, k + 1) for k in range(0, 40)] + [(100, 90), (95, 100), (7, 7), (200, 200)]
     got = dict(graph.components(spark.createDataFrame(edges, "a long, b long")).collect())
