@@ -81,7 +81,7 @@ class Analysis:
 
     @cached_property
     def boosted(self) -> boosting.BoostedFit:
-        return boosting.fit_boosting(self.global_rows, self.prep, GLOBAL, rounds=self.rounds)
+        return boosting.fit_boosting(self.global_rows, self.prep, rounds=self.rounds)
 
     @cached_property
     def boosted_predictions(self) -> DataFrame:
@@ -89,13 +89,14 @@ class Analysis:
         return prediction_table(scored, F.lit(GLOBAL))
 
 
-def prediction_table(scored: DataFrame, scope) -> DataFrame:
+def prediction_table(scored: DataFrame, scope, *kept: str) -> DataFrame:
+    """The long predictions table, with the columns ``kept`` in addition."""
     return evaluation.residual_columns(
         scored.withColumn("scope", scope).select(
             "row_id", "player", "position_group", "cleaned_comp", "season", "scope", "model", "split",
-            "minutes", "market_value_eur", "log_market_value_eur", "pred_log_market_value_eur",
+            "minutes", "market_value_eur", "log_market_value_eur", "pred_log_market_value_eur", *kept,
         )
-    ).select(*evaluation.PREDICTION_COLUMNS)
+    ).select(*evaluation.PREDICTION_COLUMNS, *kept)
 
 
 # ------------------------------------------------------------------ profiling
@@ -132,6 +133,18 @@ def group_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.group_box_stats(Build(spark, base_dir).analytics)
 
 
+def residual_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the best model values players too high or too low: box-plot statistics of its test residuals."""
+    return residual_boxes(Analysis(spark, base_dir).best_rows)
+
+
+def residual_boxes(best_rows: DataFrame) -> DataFrame:
+    """Spread of the log residuals by league and by position, positive where the market is above the model."""
+    spread = profiling.group_box_stats(best_rows, "residual_log").drop("league_order")
+    named = spread.crossJoin(best_rows.agg(F.first("model").alias("model")))
+    return named.select("group_column", "value", "model", *spread.columns[2:])
+
+
 def seeded_sample(spark: SparkSession, base_dir: str, n: int = 2500, seed: int = SEED) -> DataFrame:
     return profiling.seeded_sample(Build(spark, base_dir).analytics, n, seed)
 
@@ -367,7 +380,8 @@ def rolling_season_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return season_folds(Analysis(spark, base_dir).cohort)
 
 
-def season_folds(cohort: DataFrame) -> DataFrame:
+def fold_rows(cohort: DataFrame) -> DataFrame:
+    """Each cohort row once per backtest fold it serves, the fold named by its test season."""
     folds = []
     for k in range(1, len(FOLD_SEASONS)):
         test_season, train_seasons = FOLD_SEASONS[k], FOLD_SEASONS[:k]
@@ -378,7 +392,11 @@ def season_folds(cohort: DataFrame) -> DataFrame:
         part = cohort.withColumn("role", role).where(F.col("role").isNotNull()).withColumn(
             "segment", F.lit(test_season)).withColumn("train_seasons", F.lit(label))
         rows = part if rows is None else rows.unionByName(part)
-    _, _, scored = modeling.linear_suite(rows)
+    return rows
+
+
+def season_folds(cohort: DataFrame) -> DataFrame:
+    _, _, scored = modeling.linear_suite(fold_rows(cohort))
     test = scored.where(F.col("role") == "test").withColumn(
         "residual_log", F.col(TARGET) - F.col("pred_log_market_value_eur"))
     r = F.col("residual_log")
@@ -398,7 +416,11 @@ def sensitivity_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_variants(Build(spark, base_dir).analytics)
 
 
-def cohort_variants(analytics: DataFrame) -> DataFrame:
+VARIANT_WITHOUT = {"no_contract_transfer_features": modeling.CONTRACT_TRANSFER_FEATURES}
+
+
+def variant_rows(analytics: DataFrame) -> DataFrame:
+    """Each cohort row once per cohort variant it belongs to; variants without train or test rows are left out."""
     flags = [
         (F.coalesce(F.col("market_value_in_window"), F.lit(0)) == 1).alias("_inw"),
         (F.coalesce(F.col("minutes"), F.lit(0.0)) >= 900).alias("_m900"),
@@ -411,9 +433,11 @@ def cohort_variants(analytics: DataFrame) -> DataFrame:
         F.when(F.col("_m900"), F.lit("min_900_minutes")),
     ))
     rows = rows.select("*", variant.alias("segment")).where(F.col("segment").isNotNull()).withColumn("role", F.col("split"))
-    rows = rows.join(_complete_segments(rows), "segment", "left_semi")
-    disabled = {"no_contract_transfer_features": modeling.CONTRACT_TRANSFER_FEATURES}
-    _, _, scored = modeling.linear_suite(rows, disabled=disabled)
+    return rows.join(_complete_segments(rows), "segment", "left_semi")
+
+
+def cohort_variants(analytics: DataFrame) -> DataFrame:
+    _, _, scored = modeling.linear_suite(variant_rows(analytics), disabled=VARIANT_WITHOUT)
     test = scored.where(F.col("role") == "test").withColumn("residual_log", F.col(TARGET) - F.col("pred_log_market_value_eur"))
     r = F.col("residual_log")
     return test.groupBy(F.col("segment").alias("variant"), "model").agg(

@@ -11,12 +11,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import boosting, evaluation, profiling, quality, resolution
 from ..session import materialize, scratch_path
-from .analysis_jobs import Analysis, coefficient_table, cohort_variants, season_folds, segment_comparison
+from .analysis_jobs import GLOBAL, Analysis, coefficient_table, cohort_variants, residual_boxes, season_folds, segment_comparison
 from .build import Build
-from .model_jobs import boosted_verdicts, segment_predictions, shuffle_importance
+from .model_jobs import boosted_verdicts, fitted_suites, setting_errors, shuffle_importance
 
 SUMMARY_SCHEMA = "stage string, table string, path string, rows long, status string"
 WRITTEN = "written"
@@ -99,13 +100,14 @@ def profile_tables(a: Analysis) -> dict[str, DataFrame]:
 
 
 def model_tables(a: Analysis, rounds: int) -> dict[str, DataFrame]:
-    """Reports of all models, global and per segment, from one written predictions table."""
-    seg_preds, _ = segment_predictions(a, rounds, with_global=True)
-    all_preds = materialize(a.predictions.unionByName(a.boosted_predictions).unionByName(seg_preds), "predictions")
-    of_global = all_preds.where("scope = 'global'")
+    """Reports of all models, global, per segment and in other settings, from one written predictions table."""
+    suites = fitted_suites(a, rounds, with_global=True, with_settings=True)
+    stored = materialize(suites.predictions, "predictions")
+    settings = F.col("scope").isin("season_backtest", "cohort_variant")
+    all_preds = stored.where(~settings).drop("segment")
     metrics = evaluation.regression_metrics(all_preds)
     board = evaluation.leaderboard(metrics)
-    best = evaluation.best_model_rows(of_global, board)
+    best = evaluation.best_model_rows(all_preds.where(F.col("scope") == GLOBAL), board)
     return {
         "predictions": all_preds,
         "regression_metrics": metrics,
@@ -113,9 +115,10 @@ def model_tables(a: Analysis, rounds: int) -> dict[str, DataFrame]:
         "error_by_group": evaluation.error_by_group(best),
         "percentage_errors": evaluation.percentage_errors(best),
         "bootstrap_intervals": evaluation.bootstrap_intervals(best),
-        "specialization_verdicts": boosted_verdicts(
-            all_preds.where("scope <> 'global'"), of_global.where("model = 'gradient_boosting'")),
-        "permutation_importance": shuffle_importance(a),
+        "residual_box_stats": residual_boxes(best),
+        "boosted_robustness": setting_errors(stored.where(settings & (F.col("model") == "gradient_boosting"))),
+        "specialization_verdicts": boosted_verdicts(all_preds),
+        "permutation_importance": shuffle_importance(a, suites.boosted),
     }
 
 
