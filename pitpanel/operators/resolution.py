@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import id_sort_key, match_key, trim_ws, trimmed_or_null
+from ..functions.text import clean_text, id_sort_key, match_key, trim_ws, trimmed_or_null
 from .ordering import with_position
 
 UNIQUE = "unique"
@@ -120,6 +120,13 @@ def require_valid_ids(report: DataFrame) -> None:
         raise InvalidIdError(f"invalid player IDs: {bad[0]['invalid_count']} rows, first line {bad[0]['line_no']}")
 
 
+def first_of_repeated(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first line of each player, season, squad and league, and all other lines; NULLs are equal."""
+    season = clean_text("season").alias("season")
+    firsts = resolved.groupBy("trmrkt_player_id", season, "squad", "comp").agg(F.min("line_no").alias("line_no")).select("line_no")
+    return resolved.join(firsts, "line_no", "left_semi"), resolved.join(firsts, "line_no", "left_anti")
+
+
 def fetch_worklist(resolved: DataFrame, id_col: str = "trmrkt_player_id", limit: int | None = None) -> DataFrame:
     """Distinct usable IDs with ``fetch_order``: digit IDs by value first, then the rest by text."""
     ids = (

@@ -1,22 +1,40 @@
 """Jobs of the resolution and feature-build stages, each ``(spark, base_dir) -> DataFrame``.
 
-``base_dir`` is a folder holding the raw tables as ``<name>.parquet``.
+``base_dir`` is a folder holding the raw tables as ``<name>.parquet``.  Jobs with an ``out_dir`` publish
+their tables below it (see ``sources.versions``) and return the stored rows; without one they use a new
+folder below the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, events, features, quality, resolution, temporal
 from ..sources import csv_io, payloads
+from ..sources.versions import publish
 from ..session import materialize, scratch_path
 from .build import Build
 
 
-def resolve_player_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Season lines whose name key maps to exactly one ID, with that ID attached."""
-    return Build(spark, base_dir).resolved
+def resolve_player_ids(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Season lines whose name key maps to exactly one ID, with that ID attached.
+
+    Publishes both review queues too; invalid IDs in the stored table fail the job before it is published.
+    """
+    return publish_resolution(Build(spark, base_dir), out_dir or scratch_path(spark, "resolution"))
+
+
+def publish_resolution(b: Build, out_dir: str) -> DataFrame:
+    for status, name in ((resolution.AMBIGUOUS_NAME, "ambiguous_review_queue"), (resolution.UNMATCHED_NAME, "unmatched_review_queue")):
+        publish(b.review_queue(status), os.path.join(out_dir, name))
+    return publish(b.resolved, os.path.join(out_dir, "resolved"), check_ids)
+
+
+def check_ids(resolved: DataFrame) -> None:
+    resolution.require_valid_ids(resolution.invalid_id_report(resolved))
 
 
 def name_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,9 +75,10 @@ def payload_screen(spark: SparkSession, base_dir: str) -> DataFrame:
     return payloads.payload_screen(Build(spark, base_dir).docs)
 
 
-def transfer_events(spark: SparkSession, base_dir: str) -> DataFrame:
+def transfer_events(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """One typed row per transfer event of each file's latest usable fetch."""
-    return Build(spark, base_dir).events.select(*events.EVENT_COLUMNS)
+    out_dir = out_dir or scratch_path(spark, "features")
+    return publish(Build(spark, base_dir).events.select(*events.EVENT_COLUMNS), os.path.join(out_dir, "transfer_events"))
 
 
 def event_classification(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -114,14 +133,16 @@ def relevant_value_observations(spark: SparkSession, base_dir: str) -> DataFrame
     return temporal.relevant_observations(b.parsed_values, b.panel)
 
 
-def market_value_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+def market_value_labels(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Nearest-observation label per player season, window first, with freshness flags."""
-    return Build(spark, base_dir).labels
+    out_dir = out_dir or scratch_path(spark, "features")
+    return publish(Build(spark, base_dir).labels, os.path.join(out_dir, "market_value_labels"))
 
 
-def contract_features(spark: SparkSession, base_dir: str) -> DataFrame:
+def contract_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """As-of contract and last-transfer features per player season."""
-    return Build(spark, base_dir).contracts
+    out_dir = out_dir or scratch_path(spark, "features")
+    return publish(Build(spark, base_dir).contracts, os.path.join(out_dir, "contract_features"))
 
 
 def transfer_counts_asof(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,9 +150,20 @@ def transfer_counts_asof(spark: SparkSession, base_dir: str) -> DataFrame:
     return temporal.transfer_counts(b.panel, b.event_picks)
 
 
-def season_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The wide point-in-time analytics table."""
-    return Build(spark, base_dir).analytics
+def season_analytics(spark: SparkSession, base_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """The wide point-in-time analytics table, stored by season.
+
+    The quality checks run on the stored table, and their report is published beside it as ``quality``.  With
+    ``strict``, a failed check leaves the table unpublished and fails the job.
+    """
+    out_dir, b = out_dir or scratch_path(spark, "features"), Build(spark, base_dir)
+
+    def check(stored: DataFrame) -> None:
+        report = publish(quality.quality_checks(stored, b.dictionary), os.path.join(out_dir, "quality"))
+        if strict:
+            quality.enforce(report)
+
+    return publish(b.analytics, os.path.join(out_dir, "season_analytics"), check, ("season",))
 
 
 def data_quality_gate(spark: SparkSession, base_dir: str, strict: bool = False) -> DataFrame:

@@ -1,9 +1,7 @@
 """Whole-run jobs: the analysis stage and the end-to-end run of all stages.
 
-Each stage writes its tables as Parquet below an output folder and the next
-stage reads what was written, so a gate always checks the stored table and a
-rerun overwrites every output with the same result.  The returned DataFrame
-lists what was written: ``stage, table, path, rows``.
+Each stage publishes its tables below an output folder and the next stage reads what was stored, so a
+check always sees the stored rows, and a run that stops leaves the tables of the run before it readable.
 """
 
 from __future__ import annotations
@@ -13,71 +11,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import boosting, evaluation, profiling, quality, resolution
+from ..operators import boosting, evaluation, events, profiling, quality, resolution
 from ..session import materialize, scratch_path
+from ..sources.versions import Version, publish, stored_version
 from .analysis_jobs import GLOBAL, Analysis, coefficient_table, cohort_variants, residual_boxes, season_folds, segment_comparison
 from .build import Build
+from .feature_jobs import check_ids
 from .model_jobs import boosted_verdicts, fitted_suites, setting_errors, shuffle_importance
 
 SUMMARY_SCHEMA = "stage string, table string, path string, rows long, status string"
 WRITTEN = "written"
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
-
-
 def _summary(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def run_resolution(spark: SparkSession, base_dir: str, out_dir: str) -> list[tuple]:
-    """Write the resolved table and both review queues, then gate the written table."""
-    b = Build(spark, base_dir)
-    written = []
-    for name, df in [
-        ("resolved", b.resolved),
-        ("ambiguous_review_queue", b.review_queue(resolution.AMBIGUOUS_NAME)),
-        ("unmatched_review_queue", b.review_queue(resolution.UNMATCHED_NAME)),
-    ]:
-        path = os.path.join(out_dir, name)
-        written.append(("resolution", name, path, _write(df, path), WRITTEN))
-    stored = spark.read.parquet(os.path.join(out_dir, "resolved"))
-    resolution.require_valid_ids(resolution.invalid_id_report(stored))
-    return written
-
-
-def run_feature_build(spark: SparkSession, base_dir: str, out_dir: str) -> list[tuple]:
-    """Write events, labels, contract features and the analytics table (partitioned
-    by season), then run the quality gate on the written analytics table."""
-    b = Build(spark, base_dir)
-    written = []
-    for name, df, parts in [
-        ("transfer_events", b.events.select(*b.events.columns), None),
-        ("market_value_labels", b.labels, None),
-        ("contract_features", b.contracts, None),
-        ("season_analytics", b.analytics, ["season"]),
-    ]:
-        path = os.path.join(out_dir, name)
-        written.append(("features", name, path, _write(df, path, parts), WRITTEN))
-    stored = read_analytics(spark, os.path.join(out_dir, "season_analytics"), b.analytics.columns)
-    quality.enforce(quality.quality_checks(stored, b.dictionary))
-    return written
-
-
-def read_analytics(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The written analytics table with its columns in the built order.
-
-    A NULL season is stored in Parquet's default partition and reads back as
-    NULL.
-    """
-    return spark.read.parquet(path).select(*columns)
-
-
 def profile_tables(a: Analysis) -> dict[str, DataFrame]:
     """Profiles of the analytics table, the modelling dataset and the reports of the linear models."""
     analytics = a.analytics
@@ -136,7 +85,7 @@ def run_analysis(spark: SparkSession, base_dir: str, out_dir: str, analytics: Da
     for tables in (lambda: profile_tables(a), lambda: model_tables(a, rounds)):
         for name, df in tables().items():
             path = os.path.join(out_dir, name)
-            written.append(("analysis", name, path, _write(df, path), WRITTEN))
+            written.append(("analysis", name, path, publish(df, path).count(), WRITTEN))
     return written
 
 
@@ -148,29 +97,55 @@ def season_model_evaluation(spark: SparkSession, base_dir: str, out_dir: str | N
     return _summary(spark, run_analysis(spark, base_dir, out_dir, rounds=rounds))
 
 
+class StageError(RuntimeError):
+    """A stage of the whole run failed; the message names it."""
+
+
+STAGES = ["resolve_ids", "check_ids", "build_features", "check_quality", "analysis"]
+
+
 def reproduce_all(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                   rounds: int = boosting.ROUNDS) -> DataFrame:
-    """Resolution, feature build, quality gate and analysis in order.
+    """Resolve IDs, check them, build the features, check their quality and run the whole analysis.
 
-    A failed gate stops the run before the next stage: the summary then ends
-    with the failed gate and its message.  The analysis reads the analytics
-    table the feature stage wrote.
+    Returns the rows of each of the five stages.  The first stage that fails ends the run with a
+    ``StageError``.  Lines that repeat a player's season, squad and league are set aside before the
+    features are built, in a table of their own (``repeated_lines``); the first of them stays.
     """
     out_dir = out_dir or scratch_path(spark, "reproduce-all")
-    written: list[tuple] = []
-    stages = [
-        ("resolution", lambda: run_resolution(spark, base_dir, os.path.join(out_dir, "resolution"))),
-        ("features", lambda: run_feature_build(spark, base_dir, os.path.join(out_dir, "features"))),
-        ("analysis", lambda: run_analysis(
-            spark, base_dir, os.path.join(out_dir, "analysis"),
-            read_analytics(spark, os.path.join(out_dir, "features", "season_analytics"),
-                           Build(spark, base_dir).analytics.columns),
-            rounds)),
-    ]
-    for stage, run in stages:
+    b, at = Build(spark, base_dir), lambda *names: os.path.join(out_dir, *names)
+    stored: dict[str, DataFrame | Version] = {}
+
+    def resolve_ids() -> int:
+        stored["resolved"] = stored_version(b.resolved, at("resolution", "resolved"))
+        for status, name in ((resolution.AMBIGUOUS_NAME, "ambiguous_review_queue"), (resolution.UNMATCHED_NAME, "unmatched_review_queue")):
+            publish(b.review_queue(status), at("resolution", name))
+        return stored["resolved"].table.count()
+
+    def check_stored_ids() -> int:
+        check_ids(stored["resolved"].table)
+        return stored["resolved"].publish().count()
+
+    def build_features() -> int:
+        kept, repeated = resolution.first_of_repeated(stored["resolved"].table)
+        publish(repeated, at("features", "repeated_lines"))
+        b.resolved = publish(kept, at("features", "season_lines"))
+        publish(b.events.select(*events.EVENT_COLUMNS), at("features", "transfer_events"))
+        stored["analytics"] = stored_version(b.analytics, at("features", "season_analytics"), ("season",))
+        return stored["analytics"].table.count()
+
+    def check_quality() -> int:
+        quality.enforce(publish(quality.quality_checks(stored["analytics"].table, b.dictionary), at("features", "quality")))
+        return stored["analytics"].publish().count()
+
+    def analysis() -> int:
+        tables = run_analysis(spark, base_dir, at("analysis"), stored["analytics"].table, rounds)
+        return next(rows for _, name, _, rows, _ in tables if name == "modeling_dataset")
+
+    done = []
+    for step, (name, stage) in enumerate(zip(STAGES, (resolve_ids, check_stored_ids, build_features, check_quality, analysis)), 1):
         try:
-            written += run()
-        except (quality.QualityGateError, resolution.InvalidIdError) as failure:
-            written.append((stage, "gate", None, None, f"failed: {failure}"))
-            break
-    return _summary(spark, written)
+            done.append((step, name, stage()))
+        except Exception as failure:
+            raise StageError(f"stage {name} failed: {failure}") from failure
+    return spark.createDataFrame(done, "step int, stage string, rows long")

@@ -10,22 +10,18 @@ from pyspark.sql import functions as F
 from ..operators import effects, modeling, suggestions, valuation
 from ..operators.resolution import UNMATCHED_NAME
 from ..session import materialize, scratch_path
+from ..sources.versions import publish
 from .analysis_jobs import Analysis
 from .build import Build
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def player_valuation_scoring(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the valuation model on the cohort, store it, and value every player season with the stored copy."""
     out_dir = out_dir or scratch_path(spark, "valuation")
     analytics = materialize(Build(spark, base_dir).analytics, "season-analytics")
     cohort = materialize(modeling.modeling_cohort(analytics), "modeling-cohort")
-    model = _stored(valuation.fit_valuation(cohort), os.path.join(out_dir, "model"))
-    return _stored(valuation.value_seasons(analytics, model), os.path.join(out_dir, "valuations"))
+    model = publish(valuation.fit_valuation(cohort), os.path.join(out_dir, "model"))
+    return publish(valuation.value_seasons(analytics, model), os.path.join(out_dir, "valuations"))
 
 
 def transfer_fee_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,8 +31,8 @@ def transfer_fee_validation(spark: SparkSession, base_dir: str, out_dir: str | N
     predicted = a.predictions.where("model = 'ridge' AND split = 'test'").select(
         "row_id", "minutes", "market_value_eur", "pred_market_value_eur")
     valued = predicted.join(a.analytics.select("row_id", "trmrkt_player_id", "valuation_date"), "row_id")
-    transfers = _stored(valuation.fee_comparison(a.build.classified_events, valued), os.path.join(out_dir, "transfers"))
-    _stored(valuation.fee_error_summary(transfers), os.path.join(out_dir, "summary"))
+    transfers = publish(valuation.fee_comparison(a.build.classified_events, valued), os.path.join(out_dir, "transfers"))
+    publish(valuation.fee_error_summary(transfers), os.path.join(out_dir, "summary"))
     return transfers
 
 
