@@ -28,7 +28,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of near-duplicate documents, the one with the smallest id; rows without an id stay."""
+    """Of near-duplicate documents, the one with the smallest id; rows without an id stay.
+
+    Of rows that repeat both id and text, one stays.
+    """
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if not repeated.isEmpty():
+        repeated = written(repeated, "repeated_ids")
+        docs = docs.join(repeated, "doc_id", "left_anti").unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
     others = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
