@@ -25,7 +25,7 @@ from pitpanel.llm.words import by_bytes, hashed_texts
 
 K1, B = 1.2, 0.75
 RANGE, FIRST_RANGES, FREQUENT = 64, 8, 16
-INDEX_DOCS, QUERIES_AT_ONCE = 4096, 64
+INDEX_DOCS, QUERIES_AT_ONCE = 2048, 64
 ROUNDING = 1e-4  # more than single precision can be off
 SLICE_BYTES, MOST_TERMS = 4 << 20, 1_000_000
 
