@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from . import modeling
 from .modeling import TARGET
+from .products import Products
 
 CONTRACT_TERMS = ["contract_years_remaining", "contract_expired", "contract_missing"]
 GROUPS = ["ALL", "DF", "MF", "FW"]
@@ -22,9 +23,9 @@ UNEXPLAINED = 1e-9
 NORMAL_95 = 1.96
 
 
-def _own_parts(row, names: list[str], terms: list[str]) -> list[tuple]:
+def _own_parts(sums: Products, names: list[str], terms: list[str]) -> list[tuple]:
     """Per term: its slopes on all columns, so that row · slopes − shift is the part only it explains."""
-    gram, means = modeling.centred_gram(row, len(names))
+    gram, means = sums.centred()[:-1, :-1], sums.means
     parts = []
     for term in terms:
         t = names.index(f"num__{term}")
@@ -34,7 +35,7 @@ def _own_parts(row, names: list[str], terms: list[str]) -> list[tuple]:
         slopes[others] = -modeling.least_norm(gram[np.ix_(others, others)], gram[others, t])
         own = float(slopes @ gram @ slopes)
         if own > UNEXPLAINED * gram[t, t] and gram[t, t] > 0:
-            parts.append((row["segment"], term, t, [float(v) for v in slopes], float(slopes @ means), own))
+            parts.append((sums.segment, term, t, [float(v) for v in slopes], float(slopes @ means), own))
     return parts
 
 
@@ -51,9 +52,9 @@ def clustered_effects(cohort: DataFrame, cluster: str, terms: list[str] = CONTRA
     rows = cohort.select("*", group).where(F.col("segment").isin(*groups)).withColumn("role", F.lit("train"))
     prep = modeling.fit_preparation(rows)
     names, xs = prep.design_names, prep.design_exprs(scaled=True)
-    grams = modeling.gram_rows(rows, prep)
-    fits = [modeling.LinearFit(r["segment"], "least_squares", *modeling.solve_linear(r, len(xs), None)) for r in grams]
-    parts = [p for r in grams for p in _own_parts(r, names, terms)]
+    products = modeling.design_products(rows, prep)
+    fits = [modeling.LinearFit(sums.segment, "least_squares", *modeling.solve_linear(sums, None)) for sums in products]
+    parts = [p for sums in products for p in _own_parts(sums, names, terms)]
     own = spark.createDataFrame(parts, "segment string, term string, at int, slopes array<double>, shift double, own double")
     scales = F.array(*[F.col(f"_scale_{i}") for i in range(len(prep.numeric))])
     residuals = modeling.score_linear(rows, prep, modeling.fits_frame(spark, fits)).withColumn(

@@ -28,6 +28,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .products import Products, cross_products
+
 NUMERIC_INPUTS = [
     "age", "age_squared", "minutes", "starts", "nineties",
     "goals_per90", "assists_per90", "shots_per90", "shots_on_target_per90",
@@ -199,26 +201,6 @@ class LinearFit:
     weights: np.ndarray
 
 
-def _gram_aggregates(xs: list[Column], y: Column) -> list[Column]:
-    p = len(xs)
-    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")]
-    aggs += [F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)]
-    aggs += [F.sum(xs[i] * xs[j]).alias(f"g{i}_{j}") for i in range(p) for j in range(i, p)]
-    aggs += [F.sum(x * y).alias(f"r{i}") for i, x in enumerate(xs)]
-    return aggs
-
-
-def centred_gram(row, p: int) -> tuple[np.ndarray, np.ndarray]:
-    """Centred cross products and means of the ``p`` design columns from one row of sums."""
-    n = float(row["n"])
-    means = np.array([row[f"s{i}"] for i in range(p)], dtype=float) / n
-    g = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            g[i, j] = g[j, i] = row[f"g{i}_{j}"]
-    return g - n * np.outer(means, means), means
-
-
 def least_norm(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Smallest weights that solve the normal equations, also when columns are redundant."""
     vals, vecs = np.linalg.eigh(gram)
@@ -228,21 +210,22 @@ def least_norm(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     return vecs @ (inv * (vecs.T @ target))
 
 
-def solve_linear(row, p: int, alpha: float | None) -> tuple[float, np.ndarray]:
-    """Intercept and weights from one row of sums; ``alpha`` None is plain least squares."""
-    n = float(row["n"])
-    sxx, mx = centred_gram(row, p)
-    my = float(row["sy"]) / n
-    sxy = np.array([row[f"r{i}"] for i in range(p)], dtype=float) - n * mx * my
-    w = least_norm(sxx, sxy) if alpha is None else np.linalg.solve(sxx + alpha * np.eye(p), sxy)
-    return my - float(mx @ w), w
+def solve_linear(sums: Products, alpha: float | None) -> tuple[float, np.ndarray]:
+    """Intercept and weights of one segment; ``alpha`` None is plain least squares."""
+    centred = sums.centred()
+    gram, cross = centred[:-1, :-1], centred[:-1, -1]
+    w = least_norm(gram, cross) if alpha is None else np.linalg.solve(gram + alpha * np.eye(len(gram)), cross)
+    return sums.mean_target - float(sums.means @ w), w
 
 
-def gram_rows(rows: DataFrame, prep: Preparation, segment: str = "segment", role: str = "role",
-              target: str = TARGET) -> list:
-    """Sums of the design columns' products over the training rows, one row per segment."""
+def design_products(rows: DataFrame, prep: Preparation, segment: str = "segment", role: str = "role",
+                    target: str = TARGET) -> list[Products]:
+    """Sums of the design columns' products over the training rows of each segment."""
     train = prep.attach(rows.where(F.col(role) == "train"), segment)
-    return train.groupBy(segment).agg(*_gram_aggregates(prep.design_exprs(scaled=True), F.col(target))).collect()
+    numeric = [prep.numeric_expr(i, True) for i in range(len(prep.numeric))]
+    inputs = train.select(F.col(segment).alias("segment"), F.array(*numeric, F.col(target)).alias("x"),
+                          *(F.col(f).cast("string").alias(f"c{k}") for k, f in enumerate(prep.categorical)))
+    return cross_products(inputs, [prep.categories[f] for f in prep.categorical], len(prep.numeric))
 
 
 def fit_linear(rows: DataFrame, prep: Preparation, models: dict[str, float | None],
@@ -251,15 +234,13 @@ def fit_linear(rows: DataFrame, prep: Preparation, models: dict[str, float | Non
 
     The baseline model name 'mean_baseline' fits only the training mean.
     """
-    p = len(prep.design_names)
     fits = []
-    for row in gram_rows(rows, prep, segment, role, target):
+    for sums in design_products(rows, prep, segment, role, target):
         for name, alpha in models.items():
             if name == "mean_baseline":
-                fits.append(LinearFit(row[segment], name, float(row["sy"]) / row["n"], np.zeros(p)))
+                fits.append(LinearFit(sums.segment, name, sums.mean_target, np.zeros(len(sums.means))))
             else:
-                b, w = solve_linear(row, p, alpha)
-                fits.append(LinearFit(row[segment], name, b, w))
+                fits.append(LinearFit(sums.segment, name, *solve_linear(sums, alpha)))
     return fits
 
 
