@@ -28,7 +28,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .products import Products, cross_products
+from .quantiles import exact_quantiles
 
 NUMERIC_INPUTS = [
     "age", "age_squared", "minutes", "starts", "nineties",
@@ -156,9 +158,10 @@ def fit_preparation(rows: DataFrame, numeric: list[str] = NUMERIC_INPUTS,
     """
     disabled = disabled or {}
     train = rows.where(F.col(role) == "train")
-    med = train.groupBy(segment).agg(
-        *[F.median(F.col(c).cast("double")).alias(f"_med_{i}") for i, c in enumerate(numeric)]
-    )
+    inputs = F.posexplode(F.array(*[F.col(c).cast("double") for c in numeric])).alias("input", "x")
+    medians = exact_quantiles(train.select(F.col(segment).alias("_of"), inputs), ["_of", "input"], [0.5]).groupBy("_of").agg(
+        *[F.max(F.when(F.col("input") == i, F.col("quantiles")[0])).alias(f"_med_{i}") for i in range(len(numeric))])
+    med = materialize(train.select(segment).distinct().join(medians, F.col(segment) == F.col("_of"), "left").drop("_of"), "medians")
     for seg, cols in disabled.items():
         for c in cols:
             i = numeric.index(c)
