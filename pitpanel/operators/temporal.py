@@ -1,7 +1,7 @@
 """Point-in-time joins of the season panel to value observations and events.
 
 Both joins are keyed by (player, anchor date).  Anchors come from the season
-calendar, a size-checked broadcast of one row per season.  Each history row is
+calendar, one row per season.  Each history row is
 paired with the calendar's anchors it may serve and then reduced with
 ``min_by`` / ``max_by`` over a priority struct.  The reduction runs map-side
 before the shuffle, so a player who owns a third of all observations sends one
