@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import effects, modeling, suggestions, valuation
+from ..operators import effects, modeling, ranges, suggestions, valuation
 from ..operators.resolution import UNMATCHED_NAME
 from ..session import materialize, scratch_path
 from ..sources.versions import publish
@@ -46,3 +46,11 @@ def unmatched_name_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Player IDs whose names nearly equal those of unmatched lines."""
     b = Build(spark, base_dir)
     return suggestions.name_suggestions(b.review_queue(UNMATCHED_NAME), b.dictionary)
+
+
+def valuation_ranges(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A value range for each player of the latest season; also publishes how many market values the ranges hold."""
+    out_dir = out_dir or scratch_path(spark, "valuation-ranges")
+    found = materialize(ranges.value_ranges(Analysis(spark, base_dir).cohort), "ranges")
+    publish(ranges.coverage(found), os.path.join(out_dir, "coverage"))
+    return publish(found.drop("cleaned_comp", "position_group"), os.path.join(out_dir, "ranges"))

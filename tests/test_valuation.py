@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from pitpanel.operators import effects, modeling, suggestions, valuation
+from pitpanel.operators import effects, modeling, ranges, suggestions, valuation
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,34 @@ def test_clustered_effects_match_numpy(cohort):
             assert r.std_error == pytest.approx(math.sqrt(covariance[at, at]), abs=1e-8)
 
 
+def test_value_ranges_match_numpy(spark, cohort):
+    pdf = cohort.toPandas()
+    season, y = pdf.season.to_numpy(), pdf.log_market_value_eur.to_numpy()
+    fit = season == "21/22"
+    x = pdf[modeling.NUMERIC_INPUTS].dropna(axis=1, how="all").astype(float)
+    x = x.fillna(x[fit].median())
+    x = (x - x[fit].mean()) / x[fit].std(ddof=0)
+    dummies = [(pdf[c] == v).astype(float) for c in modeling.CATEGORICAL_INPUTS for v in sorted(pdf[c][fit].unique())]
+    design = np.column_stack([x, *dummies])
+    centred = design[fit] - design[fit].mean(axis=0)
+    weights = np.linalg.solve(centred.T @ centred + np.eye(design.shape[1]), centred.T @ (y[fit] - y[fit].mean()))
+    p = y[fit].mean() + (design - design[fit].mean(axis=0)) @ weights
+    off = np.sort(np.abs(y - p)[season == "22/23"])
+    width = off[math.ceil(0.9 * (len(off) + 1)) - 1]
+    got = {r.row_id: r for r in ranges.value_ranges(cohort).collect()}
+    assert set(got) == set(pdf.row_id[season == "23/24"])
+    for name, value, actual in zip(pdf.row_id, p, y):
+        if name in got:
+            r = got[name]
+            assert (r.half_width, r.low_eur, r.high_eur) == pytest.approx((width, math.expm1(value - width), math.expm1(value + width)), rel=1e-6)
+            assert r.covered == (abs(actual - value) <= width)
+    summary = {(r.group_column, r.value): r for r in ranges.coverage(ranges.value_ranges(cohort)).collect()}
+    assert summary["ALL", "ALL"].rows == len(got) and len(summary) == 6
+    for season in ("21/22", "22/23"):
+        with pytest.raises(modeling.EmptySplitError):
+            ranges.value_ranges(cohort.where(cohort.season != season))
+
+
 def test_determined_term_has_no_effect(cohort):
     same = cohort.withColumn("contract_missing", cohort.contract_expired * 2 + 1)
     rows = {(r.group, r.term): r.coefficient for r in effects.clustered_effects(same, "trmrkt_player_id").collect()}
