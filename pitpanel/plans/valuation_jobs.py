@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import effects, modeling, ranges, suggestions, valuation
+from ..operators import clubs, effects, modeling, ranges, suggestions, valuation
 from ..operators.resolution import UNMATCHED_NAME
 from ..session import materialize, scratch_path
 from ..sources.versions import publish
@@ -54,3 +54,8 @@ def valuation_ranges(spark: SparkSession, base_dir: str, out_dir: str | None = N
     found = materialize(ranges.value_ranges(Analysis(spark, base_dir).cohort), "ranges")
     publish(ranges.coverage(found), os.path.join(out_dir, "coverage"))
     return publish(found.drop("cleaned_comp", "position_group"), os.path.join(out_dir, "ranges"))
+
+
+def club_trading_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transfer spending, income and profit on resold players per club and season."""
+    return clubs.trading_record(Build(spark, base_dir).classified_events)
