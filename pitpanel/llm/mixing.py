@@ -67,7 +67,8 @@ def mixed_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share:
     at_end = (bins.withColumn("until", full).join(targets.select(F.col("source").alias("of"), "rest"), F.col("source").eqNullSafe(F.col("of")))
               .where((F.col("until") >= F.col("rest")) & (F.col("until") - F.col("words") < F.col("rest")))
               .groupBy("source").agg(F.min("bin").alias("bin"), F.min_by(F.col("rest") - F.col("until") + F.col("words"), "bin").alias("wanted")))
-    at_end = at_end.select(F.col("source").alias("of"), F.col("bin").alias("last_bin"), "wanted")
+    # Written first, so that Spark knows how small it is and does not shuffle the texts to meet it.
+    at_end = written(at_end.select(F.col("source").alias("of"), F.col("bin").alias("last_bin"), "wanted"), "ends")
     last = docs.select(source, F.col(bin_of).alias("bin"), F.col(hashed).alias("hash"), F.col(text_column).alias("text"))
     last = last.join(at_end, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("last_bin"))).withColumn("words", word_count("text"))
     so_far = F.sum("words").over(Window.partitionBy("source").orderBy("hash"))
