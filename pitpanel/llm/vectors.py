@@ -53,7 +53,8 @@ def _assign(centres, bound: float):
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         middle = centres.value
-        apart = np.linalg.norm(middle[:, None] - middle[None], axis=2)
+        # Distances of unit vectors from their products, rounded up: too near a border costs a visit, too far a link.
+        apart = np.sqrt(np.maximum(2 - 2 * (middle @ middle.T), 0) + 1e-14)
         for batch in batches:
             lists = batch.column("embedding")
             lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
