@@ -1,18 +1,21 @@
 """Point-in-time joins of the season panel to value observations and events.
 
 Both joins are keyed by (player, anchor date).  Anchors come from the season
-calendar, one row per season.  Each history row is
-paired with the calendar's anchors it may serve and then reduced with
-``min_by`` / ``max_by`` over a priority struct.  The reduction runs map-side
-before the shuffle, so a player who owns a third of all observations sends one
-candidate per anchor and partition across the network, not all of their rows.
-The reduced picks are joined to the panel on (player, anchor); the grain of
-the panel never changes.
+calendar, one row per season.  The calendar cuts time into spans within which
+no date changes its standing towards any anchor.  Each history row falls into
+one span, and each player's rows of a span are reduced, map-side first, to the
+few values an anchor can ask for.  So a history row is never copied per anchor,
+and a player who owns a third of all rows sends one row per span and partition
+across the network.  One pass over a player's spans then serves all anchors.
+The picks are joined to the panel on (player, anchor); the grain of the panel
+never changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .events import is_free_expr, is_loan_expr
@@ -23,6 +26,8 @@ WINDOW_START = (5, 15)
 WINDOW_END = (8, 31)
 MAX_LABEL_GAP_DAYS = 120
 DAYS_PER_YEAR = 365.25
+# More than any line number, so that a day and a line number fit side by side in one decimal.
+LINES = Decimal(10**19)
 EXPIRY_HORIZONS = (365, 730)
 
 KEY_COLUMNS = ["row_id", "trmrkt_player_id", "season", "squad", "comp", "valuation_date"]
@@ -54,11 +59,24 @@ def relevant_observations(parsed: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
+def _window(anchor: Column) -> tuple[Column, Column]:
+    """First and last day of the label window of ``anchor``."""
+    return tuple(F.make_date(F.year(anchor), F.lit(month), F.lit(day)) for month, day in (WINDOW_START, WINDOW_END))
+
+
 def _in_window(date: Column, anchor: Column) -> Column:
-    y = F.year(anchor)
-    start = F.make_date(y, F.lit(WINDOW_START[0]), F.lit(WINDOW_START[1]))
-    end = F.make_date(y, F.lit(WINDOW_END[0]), F.lit(WINDOW_END[1]))
-    return date.between(start, end)
+    return date.between(*_window(anchor))
+
+
+def _by_span(history: DataFrame, date: str, calendar: DataFrame, cuts: list[Column]) -> DataFrame:
+    """``history`` with ``span``, the first day (as a number) of the span between two ``cuts`` that holds ``date``.
+
+    ``cuts`` are day numbers computed from each anchor; each row gets exactly one span.
+    """
+    days = calendar.select(F.explode(F.array(F.lit(-2**31), *cuts)).alias("span")).distinct()
+    spans = days.withColumn("_next", F.lead("span", 1, 2**31 - 1).over(Window.orderBy("span")))
+    day = F.unix_date(date)
+    return history.join(spans, (day >= F.col("span")) & (day < F.col("_next"))).drop("_next")
 
 
 def observation_candidates(observations: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -87,9 +105,30 @@ def observation_candidates(observations: DataFrame, calendar: DataFrame) -> Data
 
 
 def nearest_observation_picks(observations: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per (player, anchor): the best candidate of ``observation_candidates``."""
-    paired = observation_candidates(observations, calendar)
-    return paired.groupBy("trmrkt_player_id", "valuation_date").agg(F.min_by("pick", "order").alias("pick"))
+    """Per (player, anchor): the best candidate of ``observation_candidates``, without forming the candidates.
+
+    A span lies on one side of each anchor and inside or outside its window, so only its
+    first and its last observation can be the nearest.  Of equal dates the smaller line number counts.
+    """
+    start, end = _window(F.col("valuation_date"))
+    cuts = [F.unix_date("valuation_date"), F.unix_date(start), F.unix_date(end) + 1]
+    day, line = F.unix_date("observation_date").cast("decimal(8,0)") * F.lit(LINES), F.coalesce("line_no", F.lit(0)).cast("decimal(19,0)")
+    ends = _by_span(observations, "observation_date", calendar, cuts).groupBy("trmrkt_player_id", "span").agg(
+        F.min("observation_date").alias("first"), F.min_by("value_eur", day + line).alias("first_value"),
+        F.max("observation_date").alias("last"), F.max_by("value_eur", day - line).alias("last_value"))
+    timelines = ends.groupBy("trmrkt_player_id").agg(F.collect_list(F.struct("span", "first", "first_value", "last", "last_value")).alias("spans"))
+
+    def candidate(span: Column) -> Column:
+        after = span["span"] >= F.unix_date("valuation_date")
+        date = F.when(after, span["first"]).otherwise(span["last"])
+        return F.struct(
+            F.when(_in_window(date, F.col("valuation_date")), 0).otherwise(1).alias("outside"),
+            F.abs(F.datediff(date, "valuation_date")).alias("gap"), date.alias("date"),
+            F.when(after, span["first_value"]).otherwise(span["last_value"]).alias("value"))
+
+    best = timelines.join(calendar).withColumn("best", F.array_min(F.transform("spans", candidate)))
+    return best.select("trmrkt_player_id", "valuation_date", F.struct(
+        "best.date", "best.value", "best.gap", (1 - F.col("best.outside")).alias("in_window")).alias("pick"))
 
 
 def label_columns(pick: Column, max_gap: int = MAX_LABEL_GAP_DAYS) -> dict:
@@ -124,7 +163,6 @@ def asof_event_picks(events: DataFrame, calendar: DataFrame) -> DataFrame:
     picked event: completed before pending, then latest date, then last by
     (file, bucket, position)."""
     dated = events.where(F.col("transfer_date").isNotNull() & F.col("trmrkt_player_id").isNotNull())
-    paired = dated.join(calendar, F.col("transfer_date") <= F.col("valuation_date"), "inner")
     terminated = F.col("event_bucket") == "terminated"
     order = F.struct(
         F.when(terminated, 1).otherwise(0).alias("completed"),
@@ -137,11 +175,17 @@ def asof_event_picks(events: DataFrame, calendar: DataFrame) -> DataFrame:
         "transfer_id", "transfer_date", "transfer_type", "contract_until_date",
         "market_value_eur_at_transfer", "fee_eur", "fee_text", "is_loan", "is_free",
     )
-    return paired.groupBy("trmrkt_player_id", "valuation_date").agg(
-        F.max_by(pick, order).alias("event"),
-        F.count(F.lit(1)).alias("transfer_count"),
-        F.sum("is_loan").alias("loan_count"),
-    )
+    spans = _by_span(dated, "transfer_date", calendar, [F.unix_date("valuation_date") + 1]).groupBy("trmrkt_player_id", "span").agg(
+        F.max_by(F.struct(order.alias("order"), pick.alias("event")), order).alias("latest"),
+        F.count(F.lit(1)).alias("transfers"), F.sum("is_loan").alias("loans"))
+    timelines = spans.groupBy("trmrkt_player_id").agg(F.collect_list(F.struct("latest", "span", "transfers", "loans")).alias("spans"))
+    known = timelines.join(calendar).withColumn("spans", F.filter("spans", lambda s: s["span"] <= F.unix_date("valuation_date"))).where(F.size("spans") > 0)
+
+    def total(field: str) -> Column:
+        return F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + F.coalesce(s[field], F.lit(0)))
+
+    return known.select("trmrkt_player_id", "valuation_date", F.array_max("spans")["latest"]["event"].alias("event"),
+                        total("transfers").alias("transfer_count"), total("loans").alias("loan_count"))
 
 
 def contract_columns(event: Column, anchor: Column) -> dict:

@@ -4,6 +4,7 @@ as-of event picks and leakage."""
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -89,6 +90,50 @@ def test_no_events_gives_zero_counts(spark):
     assert c["latest_transfer_id_before_valuation"] is None and c["contract_missing"] == 1
 
 
+def _many_anchors(spark):
+    """Anchors inside and outside their own windows, some of them a day apart."""
+    dates = [dt.date(2021, 6, 30), dt.date(2022, 6, 30), dt.date(2022, 7, 1), dt.date(2022, 12, 31), dt.date(2023, 5, 15)]
+    return [(d,) for d in dates], spark.createDataFrame([(d,) for d in dates], "valuation_date date")
+
+
+def test_nearest_observations_equal_comparing_every_pair(spark):
+    draw = random.Random(5)
+    anchors, calendar = _many_anchors(spark)
+    edges = [d + dt.timedelta(n) for (d,) in anchors for n in (-1, 0, 1)] + [dt.date(2022, m, d) for m, d in ((5, 14), (5, 15), (8, 31), (9, 1))]
+    rows = [(line, str(draw.randrange(60)), draw.choice([draw.choice(edges), dt.date(2019, 1, 1) + dt.timedelta(draw.randrange(2200))]), line * 10)
+            for line in draw.sample(range(1, 9000), 700)]
+    rows.append((2**62, "0", dt.date(9999, 12, 31), 7))
+    got = {(r.trmrkt_player_id, r.valuation_date): tuple(r.pick)
+           for r in temporal.nearest_observation_picks(spark.createDataFrame(rows, OBS_SCHEMA), calendar).collect()}
+    want = {}
+    for (anchor,) in anchors:
+        start, end = dt.date(anchor.year, 5, 15), dt.date(anchor.year, 8, 31)
+        for player in {r[1] for r in rows}:
+            outside, gap, date, _, value = min((not start <= d <= end, abs((d - anchor).days), d, line, v) for line, p, d, v in rows if p == player)
+            want[player, anchor] = (date, value, gap, int(not outside))
+    assert got == want
+
+
+def test_events_as_of_many_anchors_equal_comparing_every_pair(spark):
+    draw = random.Random(6)
+    anchors, calendar = _many_anchors(spark)
+    rows = []
+    for n in range(500):
+        player, bucket = str(draw.randrange(50)), draw.choice(["terminated", "pending"])
+        day = draw.choice([draw.choice(anchors)[0], dt.date(2020, 1, 1) + dt.timedelta(draw.randrange(1500))])
+        rows.append((f"{player}.json", bucket, n, player, f"t{n}", day, "STANDARD", None, None, None, None, n % 2, 0))
+    got = {(r.trmrkt_player_id, r.valuation_date): (r.event.transfer_id, r.transfer_count, r.loan_count)
+           for r in temporal.asof_event_picks(spark.createDataFrame(rows, EVENT_SCHEMA), calendar).collect()}
+    want = {}
+    for (anchor,) in anchors:
+        for player in {r[3] for r in rows}:
+            known = [r for r in rows if r[3] == player and r[5] <= anchor]
+            if known:
+                latest = max(known, key=lambda r: (r[1] == "terminated", r[5], r[1] == "pending", r[2]))
+                want[player, anchor] = (latest[4], len(known), sum(r[11] for r in known))
+    assert got == want
+
+
 def test_labels_keep_panel_grain(spark, sf0001):
     from pitpanel.plans import feature_jobs as J
 
