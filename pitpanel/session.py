@@ -43,6 +43,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of all entries of ``folder``, also of those that Spark's readers pass over."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.listStatus(hpath))
+    # One call joins all names, which a loop here would fetch one by one.  It wants an array of plain objects.
+    objects = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(paths))
+    jvm.java.lang.System.arraycopy(paths, 0, objects, 0, len(paths))
+    joined = jvm.org.apache.commons.lang3.StringUtils.join(objects, "\0")
+    return [path.rsplit("/", 1)[-1] for path in joined.split("\0") if path]
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
 
