@@ -55,8 +55,9 @@ def name_suggestions(queue: DataFrame, dictionary: DataFrame, name_col: str = "p
     keys = queue.groupBy(match_key(name_col).alias("name_key")).agg(F.count(F.lit(1)).alias("lines"))
     keys = keys.where(F.col("name_key") != "").withColumn("wanted", relaxed_form(F.col("name_key")))
     known = dictionary.select(relaxed_form(F.col("name_key")).alias("known"), "candidate_ids")
+    # Spark takes the forms for as few as the names and would collect one side of them, so the join says how.
     pairs = _with_forms(keys.select("wanted").distinct(), "wanted").join(
-        _with_forms(known.select("known").distinct(), "known"), "_form").select("wanted", "known").distinct()
+        _with_forms(known.select("known").distinct(), "known").hint("merge"), "_form").select("wanted", "known").distinct()
     near = pairs.withColumn("distance", F.levenshtein("wanted", "known")).where(F.col("distance") <= MAX_EDITS)
     nearest = near.groupBy("wanted").agg(F.min("distance").alias("distance"))
     return (
