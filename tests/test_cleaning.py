@@ -10,6 +10,8 @@ from pitpanel.functions.dates import parse_observation_date, written_date
 from pitpanel.functions.labels import cleaned_comp, cleaned_nation, position_group
 from pitpanel.functions.numbers import parse_double, parse_long
 from pitpanel.functions.text import clean_text, match_key
+from pitpanel.operators.cleaning import parse_value_observations
+from pitpanel.operators.temporal import valid_observations
 
 
 def _one_column(spark, values):
@@ -53,3 +55,10 @@ def test_league_and_nation(spark):
 def test_position_groups(spark):
     values = ["MF, FW", "GK,DF", "DF,MF", "mf", "WB", "", None, "FW"]
     assert _apply(spark, values, position_group) == ["FW", "GK", "MF", "mf", "WB", None, None, "FW"]
+
+
+def test_filters_do_not_parse_observations_again(spark):
+    lines = spark.createDataFrame([(1, "7", "6/1/2022", "5")], "line_no long, player_id string, date_unix string, value string")
+    valid = valid_observations(parse_value_observations(lines))
+    assert valid.count() == 1
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("M/d/yyyy") == 1

@@ -31,3 +31,9 @@ def test_reasons(spark):
     got = {r["file_name"]: (r["reason"], r["usable"], r["is_document"]) for r in out}
     for name, (_, reason) in CASES.items():
         assert got[name] == (reason, reason is None, name.endswith(".json")), name
+
+
+def test_payloads_are_parsed_once(spark):
+    docs = spark.createDataFrame([("a.json", T0, '{"a": 1}')], HISTORY_DOCS_SCHEMA)
+    plan = payloads.latest_usable_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.lower().count("parsejson") == 1
