@@ -29,6 +29,17 @@ def test_events_of_both_lists_are_flattened(spark):
     assert got["6"].event_position - r.event_position == 1
 
 
+def test_mistyped_fields_are_null_and_keep_their_event(spark):
+    # Invented events: texts for numbers, a number for a text, and values that are no event at all.
+    listed = [{"id": 5, "details": {"age": "12", "seasonId": "x", "fee": {"value": "1000"}}}, None, "text", {"id": "6", "details": "none", "transferSource": [1]}]
+    df = spark.createDataFrame([("7.json", json.dumps({"data": {"history": {"terminated": listed, "pending": "none"}}}))], "file_name string, payload string")
+    flat = events.flatten_documents(df.select("file_name", F.parse_json("payload").alias("doc")))
+    got = sorted((r.event_position, r.transfer_id, r.age_at_transfer, r.season_id, r.fee_eur, r.source_club_id) for r in flat.collect())
+    assert got == [(0, "5", 12, None, 1000, None), (1, None, None, None, None, None), (2, None, None, None, None, None), (3, "6", None, None, None, None)]
+    # All fields are read by one pass over the document.
+    assert flat._jdf.queryExecution().optimizedPlan().toString().lower().count("variant_get") == 1
+
+
 def test_loans_and_free_transfers(spark):
     rows = [("LOAN", "-", None), ("STANDARD", "End of loan", 5), ("STANDARD", " Free Transfer ", None), ("STANDARD", "?", 0), (None, None, None)]
     df = spark.createDataFrame(rows, "transfer_type string, fee_text string, fee_eur long")

@@ -37,3 +37,10 @@ def test_payloads_are_parsed_once(spark):
     docs = spark.createDataFrame([("a.json", T0, '{"a": 1}')], HISTORY_DOCS_SCHEMA)
     plan = payloads.latest_usable_documents(docs)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parse_json") + plan.lower().count("parsejson") == 1
+
+
+def test_payloads_do_not_leave_the_scan(spark):
+    docs = spark.createDataFrame([("a.json", T0, '{"a": 1}')], HISTORY_DOCS_SCHEMA)
+    for screened in (payloads.payload_screen(docs), payloads.latest_usable_documents(docs)):
+        plan = screened._jdf.queryExecution().optimizedPlan().toString()
+        assert "payload" not in next(line for line in plan.splitlines() if "Aggregate" in line)
