@@ -2,12 +2,11 @@
 value observations arrive.
 
 The season panel is static.  Each arriving observation of a panel player is
-paired with the season anchors and reduced per
+paired with the season anchors, and each micro-batch is reduced per
 (player, anchor) with the same window-first priority as the batch label join.
-The reduction is a streaming aggregation, so its state (one best pick per
-player and anchor, however late the observation's date or arrival) is kept in
-the checkpoint.  Every micro-batch compares the updated picks with the picks
-already written and writes only those that changed, under its batch number.
+The written picks are the state per player and anchor, however late an
+observation's date or arrival.  Every micro-batch compares its picks with those
+already written and writes only those that differ, under its batch number.
 Reducing all written picks again with the same priority gives the current
 label of every row, equal to the batch labels once the whole table has
 arrived.
@@ -40,22 +39,21 @@ def run_label_stream(spark: SparkSession, base_dir: str, state_dir: str,
     b = Build(spark, base_dir)
     ids = b.panel.select("trmrkt_player_id").where(F.col("trmrkt_player_id").isNotNull()).distinct()
     stream = tables.stream_table(spark, base_dir, "market_values", max_files_per_trigger)
-    observations = temporal.valid_observations(cleaning.parse_value_observations(stream))
-    relevant = observations.join(ids, "trmrkt_player_id", "left_semi")
-    paired = temporal.observation_candidates(relevant, b.calendar)
-    batch_schema = ", ".join(f"`{c}` {t}" for c, t in best_picks(paired).dtypes)
     picks_dir = os.path.join(state_dir, "picks")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch
+        observations = temporal.valid_observations(cleaning.parse_value_observations(batch))
+        relevant = observations.join(ids, "trmrkt_player_id", "left_semi")
+        changed = picks = best_picks(temporal.observation_candidates(relevant, b.calendar))
         if path_exists(spark, picks_dir):
             # A run that stopped after this batch was written, but before it was committed, runs it again.
-            earlier = spark.read.schema(f"{batch_schema}, batch_id long").parquet(picks_dir).where(F.col("batch_id") != batch_id)
-            changed = batch.join(best_picks(earlier.drop("batch_id")), PICK_KEY + ["order"], "left_anti")
+            schema = ", ".join(f"`{c}` {t}" for c, t in picks.dtypes)
+            earlier = spark.read.schema(f"{schema}, batch_id long").parquet(picks_dir).where(F.col("batch_id") != batch_id)
+            changed = picks.join(best_picks(earlier.drop("batch_id")), PICK_KEY + ["order"], "left_anti")
         changed.write.mode("overwrite").parquet(os.path.join(picks_dir, f"batch_id={batch_id}"))
 
     query = (
-        best_picks(paired).writeStream.outputMode("update")
+        stream.writeStream
         .foreachBatch(write_batch)
         .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
         .trigger(availableNow=True)

@@ -45,6 +45,8 @@ def test_label_stream_equals_batch(spark, sf0001):
     state = tempfile.mkdtemp(prefix="label-stream-test-")
     streamed = label_stream.market_value_labels_stream(spark, sf0001, state)
     assert _rows(streamed) == _rows(J.market_value_labels(spark, sf0001))
+    # The written picks are the only state: the checkpoint holds no second copy.
+    assert not os.path.exists(os.path.join(state, "checkpoint", "state"))
 
 
 def test_label_stream_survives_a_stop_between_write_and_commit(spark, sf0001):
