@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitpanel.functions.dates import parse_observation_date, written_date
 from pitpanel.functions.labels import cleaned_comp, cleaned_nation, position_group
 from pitpanel.functions.numbers import parse_double, parse_long
-from pitpanel.functions.text import clean_text, match_key
+from pitpanel.functions.text import WS_CHARS, clean_text, match_key, trim_long
 from pitpanel.operators.cleaning import parse_value_observations
 from pitpanel.operators.temporal import valid_observations
 
@@ -62,3 +62,10 @@ def test_filters_do_not_parse_observations_again(spark):
     valid = valid_observations(parse_value_observations(lines))
     assert valid.count() == 1
     assert valid._jdf.queryExecution().optimizedPlan().toString().count("M/d/yyyy") == 1
+
+
+def test_long_texts_are_trimmed_without_counting_their_characters(spark):
+    values = [f"{w}\u00e9 {w} b" for w in WS_CHARS] + [f"\u00e9 b{w}" for w in WS_CHARS] + [" ", "", None, "\u00e9"]
+    assert _apply(spark, values, trim_long) == [f"\u00e9 {w} b" for w in WS_CHARS] + ["\u00e9 b"] * len(WS_CHARS) + ["", "", None, "\u00e9"]
+    plan = _one_column(spark, ["a"]).select(trim_long("v"))._jdf.queryExecution().analyzed().toString()
+    assert "substr" not in plan.lower()
