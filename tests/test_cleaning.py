@@ -64,6 +64,13 @@ def test_filters_do_not_parse_observations_again(spark):
     assert valid._jdf.queryExecution().optimizedPlan().toString().count("M/d/yyyy") == 1
 
 
+def test_all_white_space_is_cleaned_without_a_character_class(spark):
+    values = [f"{w}a{w}{w}b{w}" for w in WS_CHARS] + ["a\u00a0 \tb", " \u00a0", "", None]
+    assert _apply(spark, values, clean_text) == ["a b"] * (len(WS_CHARS) + 1) + [None] * 3
+    plan = _one_column(spark, ["a"]).select(clean_text("v"))._jdf.queryExecution().analyzed().toString()
+    assert r"\x{2028}" not in plan
+
+
 def test_long_texts_are_trimmed_without_counting_their_characters(spark):
     values = [f"{w}\u00e9 {w} b" for w in WS_CHARS] + [f"\u00e9 b{w}" for w in WS_CHARS] + [" ", "", None, "\u00e9"]
     assert _apply(spark, values, trim_long) == [f"\u00e9 {w} b" for w in WS_CHARS] + ["\u00e9 b"] * len(WS_CHARS) + ["", "", None, "\u00e9"]
