@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pitpanel.functions.dates import parse_observation_date, written_date
 from pitpanel.functions.labels import cleaned_comp, cleaned_nation, position_group
 from pitpanel.functions.numbers import parse_double, parse_long
-from pitpanel.functions.text import WS_CHARS, clean_text, match_key, trim_long
+from pitpanel.functions.text import WS_CHARS, clean_text, match_key, trim_long, trim_ws
 from pitpanel.operators.cleaning import parse_value_observations
 from pitpanel.operators.temporal import valid_observations
+from pitpanel.sources.tables import MARKET_VALUES_SCHEMA
 
 
 def _one_column(spark, values):
@@ -76,3 +77,14 @@ def test_long_texts_are_trimmed_without_counting_their_characters(spark):
     assert _apply(spark, values, trim_long) == [f"\u00e9 {w} b" for w in WS_CHARS] + ["\u00e9 b"] * len(WS_CHARS) + ["", "", None, "\u00e9"]
     plan = _one_column(spark, ["a"]).select(trim_long("v"))._jdf.queryExecution().analyzed().toString()
     assert "substr" not in plan.lower()
+
+
+def test_trim_reads_both_ends(spark):
+    values = ["a ", "　a", "a b", " é\t", "é", "", " ", None]
+    assert _apply(spark, values, trim_ws) == ["a", "a", "a b", "é", "é", "", "", None]
+
+
+def test_observations_are_parsed_before_the_generator(spark):
+    values = spark.createDataFrame([(1, "7", "Ada", "6/1/2022", "100")], MARKET_VALUES_SCHEMA)
+    plan = parse_value_observations(values)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate inline(array(_row" in plan
