@@ -46,3 +46,9 @@ def test_every_line_lands_once(spark):
     assert resolved == {100: "7", 105: "7"}
     assert ambiguous == {101: "9;10;x1"}
     assert unmatched == {102, 103, 104}
+
+
+def test_each_spelling_is_cleaned_once(spark):
+    d = resolution.name_dictionary(spark.createDataFrame(VALUES, MARKET_VALUES_SCHEMA))
+    plan = d._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [player_name#" in plan and plan.count("lower(") == 1
